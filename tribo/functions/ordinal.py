@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,22 +79,18 @@ def running_sums(
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     n = _n_partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    values = list(values)
-    schema = T.StructType(
-        ranged.schema.fields
-        + [T.StructField("__nr_pid", T.IntegerType())]
-        + [T.StructField(v + suffix, T.DoubleType()) for v in values]
+    ranged = (
+        df.repartitionByRange(n, *order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumn("__nr_pid", F.spark_partition_id())
     )
+    values = list(values)
+    schema = T.StructType(ranged.schema.fields + [T.StructField(v + suffix, T.DoubleType()) for v in values])
 
     def local_cumsum(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
         carry = {v: 0.0 for v in values}
         for pdf in batches:
             pdf = pdf.copy()
-            pdf["__nr_pid"] = pid
             for v in values:
                 cs = pdf[v].astype("float64").fillna(0.0).cumsum() + carry[v]
                 if len(cs):
@@ -113,5 +110,60 @@ def running_sums(
     return out.drop("__nr_pid")
 
 
+def running_extreme(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    value: str,
+    largest: bool = True,
+    name: str = "best",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = running max (or min) of ``value`` within ``keys`` over ``order``.
+
+    NULL values are skipped: a row keeps the best so far, and rows before the
+    first value get NULL. A hot key is range-partitioned over many tasks;
+    each task takes the running best of its slice, and the best of the
+    earlier slices of the same key (one row per key and task) is folded in.
+    """
+    keys = list(keys)
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    n = _n_partitions(df, partitions)
+    ranged = (
+        df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
+        .sortWithinPartitions(*[F.col(k) for k in keys], *order_cols)
+        .withColumn("__nr_pid", F.spark_partition_id())
+    )
+    schema = T.StructType(ranged.schema.fields + [T.StructField(name, T.DoubleType())])
+
+    def local_best(batches):
+        prev_key, carry = None, float("nan")
+        for pdf in batches:
+            pdf = pdf.reset_index(drop=True)
+            if pdf.empty:
+                yield pdf.assign(**{name: pd.Series([], dtype="float64")})
+                continue
+            group = pdf[keys].astype("object").where(pdf[keys].notna(), None).apply(tuple, axis=1)
+            x = pdf[value].astype("float64")
+            by = x.groupby(group, sort=False)
+            best = (by.cummax() if largest else by.cummin()).groupby(group, sort=False).ffill()
+            head = group == group.iloc[0]
+            if group.iloc[0] == prev_key and carry == carry:
+                pick = np.fmax if largest else np.fmin
+                best[head] = pick(best[head].to_numpy(), carry)
+            prev_key, carry = group.iloc[-1], float(best.iloc[-1])
+            pdf[name] = best
+            yield pdf
+
+    local = ranged.mapInPandas(local_best, schema)
+    agg = F.max if largest else F.min
+    slices = local.groupBy("__nr_pid", *keys).agg(agg(value).alias("__nr_b"))
+    earlier = Window.partitionBy(*keys).orderBy("__nr_pid").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("__nr_prev", agg("__nr_b").over(earlier)).drop("__nr_b")
+    out = _null_safe_join(local, slices, ["__nr_pid", *keys])
+    pick = F.greatest if largest else F.least
+    return out.withColumn(name, pick(F.col(name), F.col("__nr_prev"))).drop("__nr_pid", "__nr_prev")
+
+
 def empty_pdf(columns: Sequence[str]) -> pd.DataFrame:
     return pd.DataFrame({c: [] for c in columns})
