@@ -6,6 +6,10 @@ of the rows, that task becomes the bottleneck. The helpers here range-partition
 on (key, order) instead, so a hot key is spread over many tasks, work out
 positions inside each partition, and add the counts of the earlier partitions.
 The per-partition table they join back has at most (keys + partitions) rows.
+
+The range-partitioned rows are checkpointed once before they feed both the
+per-partition counts and the rows themselves: the partition bounds come from
+a sample, and two evaluations could otherwise split the rows differently.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tribo.session import stable
+
 
 def _n_partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -48,7 +54,7 @@ def number_rows(
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     n = _n_partitions(df, partitions)
-    ranged = (
+    ranged = stable(
         df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
         .sortWithinPartitions(*[F.col(k) for k in keys], *order_cols)
         .withColumn("__nr_pid", F.spark_partition_id())
@@ -98,7 +104,7 @@ def running_sums(
                 pdf[v + suffix] = cs
             yield pdf
 
-    local = ranged.mapInPandas(local_cumsum, schema)
+    local = stable(ranged.mapInPandas(local_cumsum, schema))
     totals = local.groupBy("__nr_pid").agg(*[F.sum(v).alias("__nr_t_" + v) for v in values])
     earlier = Window.orderBy("__nr_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -155,7 +161,7 @@ def running_extreme(
             pdf[name] = best
             yield pdf
 
-    local = ranged.mapInPandas(local_best, schema)
+    local = stable(ranged.mapInPandas(local_best, schema))
     agg = F.max if largest else F.min
     slices = local.groupBy("__nr_pid", *keys).agg(agg(value).alias("__nr_b"))
     earlier = Window.partitionBy(*keys).orderBy("__nr_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -149,38 +149,68 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
     )
 
 
+def pairwise_moments(df: DataFrame, cols: Sequence[str]) -> dict:
+    """Per-pair counts and centred second moments over pairwise-complete rows.
+
+    Rows are grouped by which columns they have (a bit mask); each group
+    sums the values and the pairwise products of its present columns after
+    shifting by the column means. One plain-sum aggregate with a handful of
+    groups (at most one per missing-value pattern) crosses the network, and
+    the driver adds up the groups that hold each pair.
+    """
+    import numpy as np
+
+    cols = list(cols)
+    x = {c: nan_to_null(c).cast("double") for c in cols}
+    centre = df.agg(*[F.avg(x[c]).alias(c) for c in cols]).first()
+    shift = {c: float(centre[c]) if centre[c] is not None else 0.0 for c in cols}
+    y = {c: F.coalesce(x[c] - F.lit(shift[c]), F.lit(0.0)) for c in cols}
+    mask = sum((F.when(x[c].isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)), F.lit(0))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(y[c]).alias(f"s_{i}") for i, c in enumerate(cols)]
+    aggs += [F.sum(y[a] * y[b]).alias(f"p_{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
+    groups = df.groupBy(mask.alias("mask")).agg(*aggs).collect()
+    p = len(cols)
+    n = np.zeros((p, p))
+    sa = np.zeros((p, p))  # sum of column i over rows where i and j are present
+    sab = np.zeros((p, p))
+    saa = np.zeros((p, p))  # sum of column i squared over rows where i and j are present
+    for g in groups:
+        present = [i for i in range(p) if g["mask"] >> i & 1]
+        for i in present:
+            for j in present:
+                n[i, j] += g["n"]
+                sa[i, j] += g[f"s_{i}"]
+                lo, hi = min(i, j), max(i, j)
+                sab[i, j] += g[f"p_{lo}_{hi}"]
+                saa[i, j] += g[f"p_{i}_{i}"]
+    return {"n": n, "sa": sa, "sab": sab, "saa": saa}
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r and n for every ordered pair, each on its pairwise-complete rows.
 
-    One aggregate computes every pair's population covariance and standard
-    deviations over the rows where both values exist. r is NULL when either
-    column is constant on those rows, and r(a, a) = 1 otherwise.
+    r is NULL when either column is constant on those rows, and r(a, a) = 1
+    otherwise. The moments come from :func:`pairwise_moments`.
     """
+    import numpy as np
+
     cols = list(cols)
-    x = {c: nan_to_null(c).cast("double") for c in cols}
-    aggs = []
-    pairs = []
+    m = pairwise_moments(df, cols)
+    rows = []
     for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = x[a].isNotNull() & x[b].isNotNull()
-            xa, xb = F.when(both, x[a]), F.when(both, x[b])
-            k = f"{a}__{b}"
-            pairs.append((a, b, k))
-            aggs += [
-                F.count_if(both).alias(f"n_{k}"),
-                F.covar_pop(xa, xb).alias(f"c_{k}"),
-                F.stddev_pop(xa).alias(f"sa_{k}"),
-                F.stddev_pop(xb).alias(f"sb_{k}"),
-            ]
-    row = df.agg(*aggs)
-    structs = []
-    for a, b, k in pairs:
-        r = F.when(F.col(f"sa_{k}") > 0, F.when(F.col(f"sb_{k}") > 0, F.col(f"c_{k}") / (F.col(f"sa_{k}") * F.col(f"sb_{k}"))))
-        r = F.when(F.lit(a == b) & r.isNotNull(), F.lit(1.0)).otherwise(F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
-        structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r"), F.col(f"n_{k}").alias("n")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), r.alias("r"), F.col(f"n_{k}").alias("n")))
-    return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+        for j, b in enumerate(cols):
+            n = m["n"][i, j]
+            r = None
+            if n > 0:
+                ma, mb = m["sa"][i, j] / n, m["sa"][j, i] / n
+                cov = m["sab"][i, j] / n - ma * mb
+                va = m["saa"][i, j] / n - ma * ma
+                vb = m["saa"][j, i] / n - mb * mb
+                if va > 1e-12 * max(1.0, m["saa"][i, j] / n) and vb > 1e-12 * max(1.0, m["saa"][j, i] / n):
+                    r = 1.0 if i == j else float(np.clip(cov / np.sqrt(va * vb), -1.0, 1.0))
+            rows.append((a, b, r, int(n)))
+    return df.sparkSession.createDataFrame(rows, "a string, b string, r double, n bigint")
 
 
 def outlier_report(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -65,3 +66,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def stable(df):
+    """Materialise ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one result feeds two branches that must see identical rows and
+    partitions (a range partitioning is sampled, so two evaluations of it may
+    split differently). The checkpoint is reliable storage, so a lost
+    executor does not force recomputing the input.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
