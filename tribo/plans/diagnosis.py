@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tribo.functions.columns import half_up
 from tribo.operators import clean, metrics
+from tribo.operators.neighbours import knn, l2_normalise
 from tribo.operators.signal import vibration_features as derive_vibration
 from tribo.sources.tables import load
 
@@ -271,3 +272,65 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def probability_losses(spark: SparkSession, root: str) -> DataFrame:
     return metrics.probability_losses(scored(spark, root), "score", "actual")
+
+
+# ---------------------------------------------------------------- similar past cases
+
+CASE_FEATURES = ["h_rms", "h_kurt", "h_skew", "h_crest", "v_rms", "v_kurt", "v_skew", "v_crest", "temp_mean"]
+INDEX_CUTOFF = "2024-06-01"
+
+
+def case_index(df: DataFrame, cols=CASE_FEATURES) -> tuple[DataFrame, dict]:
+    """Median-filled, min-max scaled, unit-length case vectors and the statistics used.
+
+    Medians, minima and maxima are whole-table aggregates collected as a few
+    numbers; the vectors are array expressions on each row.
+    """
+    medians = df.agg(*[F.median(c).alias(c) for c in cols]).first()
+    filled = df.fillna({c: float(medians[c]) if medians[c] is not None else 0.0 for c in cols})
+    bounds = clean.fit_minmax(filled, cols)
+    return scaled_vectors(filled, bounds, cols), bounds
+
+
+def scaled_vectors(df: DataFrame, bounds: dict, cols=CASE_FEATURES) -> DataFrame:
+    """``vec`` = min-max scaled features (NULL as 0), divided by its L2 norm."""
+    scaled = clean.minmax_scale(df.fillna({c: 0.0 for c in cols}), bounds)
+    return scaled.withColumn("vec", F.array(*[F.col(c) for c in cols])).withColumn("vec", l2_normalise("vec"))
+
+
+def build_case_index(spark: SparkSession, root: str) -> DataFrame:
+    """Scaled unit-length case vectors of all requests with their unit and RUL."""
+    index, _ = case_index(requests(spark, root))
+    return index.select("request_id", "unit", "rul", "vec")
+
+
+def matches(df: DataFrame, k: int = 5, exclude_same_unit: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Top ``k`` cases by cosine for each later request: (query_id, rank, case_id, similarity)."""
+    before = F.col("requested_at") < F.lit(INDEX_CUTOFF).cast("timestamp")
+    index, bounds = case_index(df.filter(before))
+    queries = scaled_vectors(df.filter(~before), bounds)
+    q = queries.select(F.col("request_id").alias("query_id"), "vec", F.col("unit").alias("grp"))
+    x = index.select(F.col("request_id").alias("id"), "vec", F.col("unit").alias("grp"))
+    hits = knn(q, x, k, "cosine", exclude_same_group=exclude_same_unit)
+    out = hits.select("query_id", "rank", F.col("id").alias("case_id"), half_up(F.col("distance") * 100.0, 1).alias("similarity"))
+    return out, index
+
+
+def similar_cases(spark: SparkSession, root: str, exclude_same_unit: bool = False) -> DataFrame:
+    """Five most similar earlier cases (cosine) of every request from June on."""
+    out, _ = matches(requests(spark, root), 5, exclude_same_unit)
+    return out
+
+
+def neighbour_life(spark: SparkSession, root: str) -> DataFrame:
+    """Similarity-weighted RUL of each query's matched cases, with match count and mean similarity."""
+    hits, index = matches(requests(spark, root), 5)
+    joined = hits.join(index.select(F.col("request_id").alias("case_id"), "rul"), "case_id")
+    usable = (F.col("similarity") > 0) & F.col("rul").isNotNull()
+    num = F.sum(F.when(usable, F.col("rul") * F.col("similarity")))
+    den = F.sum(F.when(usable, F.col("similarity")))
+    return joined.groupBy("query_id").agg(
+        half_up(F.try_divide(num, den), 1).alias("est_rul"),
+        F.count(F.lit(1)).cast("int").alias("n_matches"),
+        F.avg("similarity").alias("mean_sim"),
+    )

@@ -55,6 +55,12 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured shared folder itself (stable across sessions), for tables that outlive a run."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else shared_dir(spark)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for the outputs of one run of a job, under the shared folder.
 
