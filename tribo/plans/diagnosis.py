@@ -334,3 +334,43 @@ def neighbour_life(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_matches"),
         F.avg("similarity").alias("mean_sim"),
     )
+
+
+def evidence_context(spark: SparkSession, root: str, top_cases: int = 3) -> DataFrame:
+    """Per request: a retrieval query string and the text block handed to a report writer.
+
+    The block lists the sensors, the model's probability and verdict, the RUL,
+    the top similar cases and the numbered manual passages; all of it is
+    string functions on the request row.
+    """
+    df = requests(spark, root)
+
+    def num(c: str, digits: int = 3) -> Column:
+        return F.coalesce(F.format_number(F.col(c), digits), F.lit("n/a"))
+
+    sensors = F.concat_ws(", ", *[F.concat(F.lit(f"{c}="), num(c)) for c in CASE_FEATURES])
+    status, _ = verdict()
+    cases = F.slice(F.coalesce(F.col("cases"), F.array().cast("array<struct<unit:string,rul:double,similarity:double>>")), 1, top_cases)
+    case_lines = F.transform(
+        cases,
+        lambda c: F.concat(
+            F.lit("- "), F.coalesce(c["unit"], F.lit("?")), F.lit(" rul="), F.coalesce(F.format_number(c["rul"], 1), F.lit("n/a")),
+            F.lit(" similarity="), F.coalesce(F.format_number(c["similarity"], 1), F.lit("n/a")),
+        ),
+    )
+    passages = F.coalesce(F.col("passages"), F.array().cast("array<string>"))
+    numbered = F.transform(passages, lambda p, i: F.concat(F.lit("["), (i + 1).cast("string"), F.lit("] "), p))
+    query = F.concat_ws(" ", F.lit("bearing"), anomalies_text(), status)
+    block = F.concat_ws(
+        "\n",
+        F.concat(F.lit("sensors: "), sensors),
+        F.concat(F.lit("degradation probability: "), num("ml_prob"), F.lit(" (threshold "), num("ml_threshold"), F.lit(")")),
+        F.concat(F.lit("remaining life: "), num("rul", 1), F.lit(" (alarm "), num("alarm", 1), F.lit(")")),
+        F.concat(F.lit("similar cases:\n"), F.array_join(case_lines, "\n")),
+        F.concat(F.lit("manual passages:\n"), F.array_join(numbered, "\n")),
+    )
+    return df.select("request_id", query.alias("query"), block.alias("context"))
+
+
+def anomalies_text() -> Column:
+    return F.array_join(F.transform(anomalies(), lambda a: F.concat(a, F.lit(" high"))), " ")
