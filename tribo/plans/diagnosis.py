@@ -374,3 +374,49 @@ def evidence_context(spark: SparkSession, root: str, top_cases: int = 3) -> Data
 
 def anomalies_text() -> Column:
     return F.array_join(F.transform(anomalies(), lambda a: F.concat(a, F.lit(" high"))), " ")
+
+
+# Statements of some results in SQL over the raw tables, as views named by table.
+COMBINED_VERDICT_SQL = """
+WITH f AS (SELECT request_id, COALESCE(ml_prob >= ml_threshold, false) AS d,
+                  COALESCE(rul_reliable AND rul IS NOT NULL AND rul <= alarm, false) AS u
+           FROM diagnosis_requests)
+SELECT request_id,
+       CASE WHEN d AND u THEN 'danger' WHEN d OR u THEN 'caution' ELSE 'normal' END AS status,
+       CASE WHEN d AND u THEN 'both' WHEN d THEN 'degraded' WHEN u THEN 'rul' ELSE 'none' END AS reason
+FROM f
+"""
+
+FLEET_STATUS_SQL = """
+WITH g AS (SELECT unit, COUNT(*) AS n, COUNT(*) FILTER (WHERE ml_prob >= ml_threshold) AS degraded,
+                  AVG(ml_prob) AS mean_prob, AVG(rul) AS mean_rul
+           FROM diagnosis_requests GROUP BY unit)
+SELECT unit, n, degraded, degraded / n AS rate, mean_prob, mean_rul,
+       CASE WHEN degraded / n >= 0.5 THEN 'warning' WHEN degraded / n >= 0.2 THEN 'caution' ELSE 'normal' END AS level
+FROM g
+"""
+
+CONFUSION_METRICS_SQL = """
+WITH s AS (SELECT ml_prob >= 0.5 AS p, COALESCE(rul IS NOT NULL AND rul <= alarm, false) AS a
+           FROM diagnosis_requests WHERE ml_prob IS NOT NULL),
+c AS (SELECT COUNT(*) FILTER (WHERE p AND a)::DOUBLE AS tp, COUNT(*) FILTER (WHERE p AND NOT a)::DOUBLE AS fp,
+             COUNT(*) FILTER (WHERE NOT p AND a)::DOUBLE AS fn, COUNT(*) FILTER (WHERE NOT p AND NOT a)::DOUBLE AS tn FROM s)
+SELECT tp::BIGINT AS tp, fp::BIGINT AS fp, fn::BIGINT AS fn, tn::BIGINT AS tn,
+       ROUND(CASE WHEN tp + fp + fn + tn > 0 THEN (tp + tn) / (tp + fp + fn + tn) ELSE 0 END, 4) AS accuracy,
+       ROUND(CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END, 4) AS precision,
+       ROUND(CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END, 4) AS recall,
+       ROUND(CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END, 4) AS f1,
+       ROUND(CASE WHEN (tp + fp) * (tp + fn) * (tn + fp) * (tn + fn) > 0
+                  THEN (tp * tn - fp * fn) / SQRT((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn)) ELSE 0 END, 4) AS mcc
+FROM c
+"""
+
+RANGE_GATE_SQL = """
+SELECT request_id, len(v) = 0 AS ok, v AS violations FROM (
+  SELECT request_id, list_filter([
+      CASE WHEN h_rms < 0 OR h_rms > 5 THEN 'h_rms' END,
+      CASE WHEN v_rms < 0 OR v_rms > 5 THEN 'v_rms' END,
+      CASE WHEN h_kurt < 0 OR h_kurt > 50 THEN 'h_kurt' END,
+      CASE WHEN temp_mean < -10 OR temp_mean > 100 THEN 'temp_mean' END], x -> x IS NOT NULL) AS v
+  FROM diagnosis_requests)
+"""

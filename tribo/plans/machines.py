@@ -264,3 +264,32 @@ def ingest_machine_readings(spark: SparkSession, root: str) -> DataFrame:
 def sensor_view(df: DataFrame) -> DataFrame:
     """NaN-free sensor columns of the raw readings."""
     return df.withColumns({c: nan_to_null(c) for c in SENSORS})
+
+
+# Statements of some results in SQL over the raw tables, as views named by table.
+CLASS_BALANCE_SQL = """
+WITH c AS (SELECT machine_failure, COUNT(*) AS count FROM machine_readings GROUP BY machine_failure),
+t AS (SELECT SUM(count) AS total,
+             SUM(CASE WHEN machine_failure = 0 THEN count ELSE 0 END) AS neg,
+             SUM(CASE WHEN machine_failure = 1 THEN count ELSE 0 END) AS pos FROM c)
+SELECT machine_failure, count, count / total AS share, total / (2.0 * count) AS balanced_weight,
+       CASE WHEN machine_failure = 1 THEN neg / GREATEST(pos, 1) ELSE 1.0 END AS ratio_weight,
+       1 - count / total AS complement_weight
+FROM c, t
+"""
+
+SETTING_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT ON (reading_id) reading_id, machine_id, recorded_at,
+                  regexp_replace(type, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') AS grade
+           FROM machine_readings),
+o AS (SELECT *, LAG(grade) OVER (PARTITION BY machine_id ORDER BY recorded_at, reading_id) AS prev,
+             ROW_NUMBER() OVER (PARTITION BY machine_id ORDER BY recorded_at, reading_id) AS pos FROM d),
+k AS (SELECT * FROM o WHERE pos = 1 OR grade IS DISTINCT FROM prev),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY machine_id ORDER BY recorded_at DESC, reading_id DESC) AS back FROM k)
+SELECT machine_id, reading_id, recorded_at, grade FROM r WHERE back <= 10
+"""
+
+LATEST_RECORDS_SQL = """
+SELECT DISTINCT reading_id, machine_id, recorded_at FROM machine_readings
+ORDER BY recorded_at DESC, reading_id DESC LIMIT 10
+"""
