@@ -417,6 +417,6 @@ SELECT request_id, len(v) = 0 AS ok, v AS violations FROM (
       CASE WHEN h_rms < 0 OR h_rms > 5 THEN 'h_rms' END,
       CASE WHEN v_rms < 0 OR v_rms > 5 THEN 'v_rms' END,
       CASE WHEN h_kurt < 0 OR h_kurt > 50 THEN 'h_kurt' END,
-      CASE WHEN temp_mean < -10 OR temp_mean > 100 THEN 'temp_mean' END], x -> x IS NOT NULL) AS v
+      CASE WHEN temp_mean < -10 OR temp_mean > 100 THEN 'temp_mean' END], lambda x: x IS NOT NULL) AS v
   FROM diagnosis_requests)
 """
