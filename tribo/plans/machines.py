@@ -7,6 +7,8 @@ fitted statistic (scalers, encoders).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tribo.operators.clean import DERIVED, SENSORS
 from tribo.session import run_dir
 from tribo.sources.tables import load
 
+log = logging.getLogger(__name__)
+
 TRAIN_CUTOFF = "2024-05-01"
 FLAGS = ["twf", "hdf", "pwf", "osf", "rnf"]
 CORRELATED = [*SENSORS, *DERIVED, "machine_failure"]
@@ -257,7 +261,7 @@ def ingest_machine_readings(spark: SparkSession, root: str) -> DataFrame:
     """Read readings with the declared schema, clean, quarantine and store them."""
     stored, _, report = ingest(readings(spark, root), run_dir(spark, "ingest_readings"))
     r = report.first()
-    print(f"n_in={r['n_in']} n_out={r['n_out']} stripped_cells={r['stripped_cells']} dropped_na={r['dropped_na']}")
+    log.info("%s", f"n_in={r['n_in']} n_out={r['n_out']} stripped_cells={r['stripped_cells']} dropped_na={r['dropped_na']}")
     return stored
 
 

@@ -10,6 +10,8 @@ Metrics on scored rows reuse :mod:`tribo.operators.metrics`.
 
 from __future__ import annotations
 
+import logging
+
 import time
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -37,6 +39,8 @@ from tribo.plans import bearings, diagnosis, machines, runs
 from tribo.plans.trials import active_models
 from tribo.session import shared_root
 
+log = logging.getLogger(__name__)
+
 FEATURES = [*SENSORS, *DERIVED, *[f"type_{g}" for g in GRADES]]
 LABEL = "machine_failure"
 THRESHOLD = 0.5
@@ -428,7 +432,7 @@ def machine_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
         model, threshold = active_bundle(spark)
     raw = machines.readings(spark, root)
     report = clean.cleaning_report(raw).first()
-    print(f"rows in={report['n_in']} out={report['n_out']} stripped={report['stripped_cells']} dropped_na={report['dropped_na']}")
+    log.info("%s", f"rows in={report['n_in']} out={report['n_out']} stripped={report['stripped_cells']} dropped_na={report['dropped_na']}")
     table = failure_table(spark, root).drop("split")
     scored = probability(model.transform(table))
     out = scored.select(
@@ -438,7 +442,7 @@ def machine_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
         F.col(LABEL).cast("int").alias("actual"),
     ).withColumn("match", F.col("pred_label") == F.col("actual"))
     counts = metrics.confusion_counts(out.withColumn("_s", F.col("pred_label").cast("double")), "_s", "actual", 0.5).first()
-    print(f"tp={counts['tp']} fp={counts['fp']} fn={counts['fn']} tn={counts['tn']}")
+    log.info("%s", f"tp={counts['tp']} fp={counts['fp']} fn={counts['fn']} tn={counts['tn']}")
     return out
 
 
