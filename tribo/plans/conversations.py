@@ -35,3 +35,20 @@ def rolling_context_of(df: DataFrame, keep: int = KEEP, use: int = USE) -> DataF
 def rolling_context(spark: SparkSession, root: str) -> DataFrame:
     """Context text of up to six earlier distinct non-blank turns, for every turn."""
     return rolling_context_of(load(spark, root, "conversations"))
+
+
+# The context of every turn, in SQL over the raw table.
+ROLLING_CONTEXT_SQL = """
+WITH w AS (
+  SELECT conv_id, turn, text,
+         list(struct_pack(t := turn, x := text)) OVER (PARTITION BY conv_id ORDER BY turn ROWS BETWEEN 7 PRECEDING AND CURRENT ROW) AS recent
+  FROM conversations),
+k AS (
+  SELECT conv_id, turn,
+         list_filter(list_sort(recent), lambda s: s.x IS NOT NULL AND NOT regexp_full_match(s.x, '[\\s\\p{Z}]*')
+                     AND (text IS NULL OR s.x <> text) AND s.t <> turn) AS kept
+  FROM w)
+SELECT conv_id, turn::INT AS turn,
+       COALESCE(array_to_string(list_transform(list_slice(kept, greatest(len(kept) - 5, 1), len(kept)), lambda s: s.x), chr(10)), '') AS context
+FROM k
+"""

@@ -420,3 +420,25 @@ SELECT request_id, len(v) = 0 AS ok, v AS violations FROM (
       CASE WHEN temp_mean < -10 OR temp_mean > 100 THEN 'temp_mean' END], lambda x: x IS NOT NULL) AS v
   FROM diagnosis_requests)
 """
+
+RISK_BANDS_SQL = """
+SELECT request_id,
+       CASE WHEN ml_prob < 0.30 THEN 'normal' WHEN ml_prob < 0.55 THEN 'caution' WHEN ml_prob < 0.75 THEN 'danger'
+            WHEN ml_prob IS NOT NULL THEN 'urgent' END AS prob_band,
+       CASE WHEN rul <= alarm THEN 'urgent' WHEN rul <= 2 * alarm THEN 'caution' WHEN rul IS NOT NULL THEN 'good' END AS rul_band,
+       CASE WHEN m < 50 THEN 'urgent' WHEN m < 150 THEN 'caution' WHEN m IS NOT NULL THEN 'good' END AS case_band
+FROM (SELECT *, list_avg(list_transform(cases, lambda c: c.rul)) AS m FROM diagnosis_requests)
+"""
+
+FLEET_CONFUSION_BY_UNIT_SQL = """
+WITH s AS (SELECT unit, ml_prob >= 0.5 AS p, COALESCE(rul IS NOT NULL AND rul <= alarm, false) AS a
+           FROM diagnosis_requests WHERE ml_prob IS NOT NULL),
+c AS (SELECT unit, COUNT(*) FILTER (WHERE p AND a)::DOUBLE AS tp, COUNT(*) FILTER (WHERE p AND NOT a)::DOUBLE AS fp,
+             COUNT(*) FILTER (WHERE NOT p AND a)::DOUBLE AS fn, COUNT(*) FILTER (WHERE NOT p AND NOT a)::DOUBLE AS tn
+      FROM s GROUP BY unit)
+SELECT unit, tp::BIGINT AS tp, fp::BIGINT AS fp, fn::BIGINT AS fn, tn::BIGINT AS tn,
+       ROUND(CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END, 4) AS f1,
+       ROUND(CASE WHEN (tp + fp) * (tp + fn) * (tn + fp) * (tn + fn) > 0
+                  THEN (tp * tn - fp * fn) / SQRT((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn)) ELSE 0 END, 4) AS mcc
+FROM c
+"""

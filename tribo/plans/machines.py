@@ -297,3 +297,61 @@ LATEST_RECORDS_SQL = """
 SELECT DISTINCT reading_id, machine_id, recorded_at FROM machine_readings
 ORDER BY recorded_at DESC, reading_id DESC LIMIT 10
 """
+
+# Results of the feature, rule, de-duplication, profile and Pareto jobs, in SQL over the raw table.
+MACHINE_FEATURES_SQL = """
+WITH r AS (SELECT reading_id, CASE WHEN isnan(torque_nm) THEN NULL ELSE torque_nm END AS t, rotational_speed_rpm AS rpm, tool_wear_min AS wear,
+                  CASE WHEN isnan(air_temp_k) THEN NULL ELSE air_temp_k END AS air, CASE WHEN isnan(process_temp_k) THEN NULL ELSE process_temp_k END AS proc
+           FROM machine_readings)
+SELECT reading_id, t * rpm * 2 * pi() / 60 AS power_w, wear * t AS overstrain, proc - air AS temp_diff_k FROM r
+"""
+
+FAILURE_RULES_SQL = """
+WITH r AS (SELECT reading_id, regexp_replace(type, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS g,
+                  CASE WHEN isnan(torque_nm) THEN NULL ELSE torque_nm END * rotational_speed_rpm * 2 * pi() / 60 AS power,
+                  tool_wear_min * CASE WHEN isnan(torque_nm) THEN NULL ELSE torque_nm END AS strain,
+                  CASE WHEN isnan(process_temp_k) THEN NULL ELSE process_temp_k END - CASE WHEN isnan(air_temp_k) THEN NULL ELSE air_temp_k END AS td,
+                  rotational_speed_rpm AS rpm, tool_wear_min AS wear
+           FROM machine_readings),
+f AS (SELECT reading_id,
+             CASE WHEN td IS NULL OR rpm IS NULL THEN NULL WHEN td < 8.6 AND rpm < 1380 THEN 1 ELSE 0 END AS hdf,
+             CASE WHEN power IS NULL THEN NULL WHEN power < 3500 OR power > 9000 THEN 1 ELSE 0 END AS pwf,
+             CASE WHEN strain IS NULL THEN NULL
+                  WHEN strain > CASE g WHEN 'L' THEN 11000 WHEN 'M' THEN 12000 WHEN 'H' THEN 13000 ELSE 12000 END THEN 1 ELSE 0 END AS osf,
+             CASE WHEN wear IS NULL THEN NULL WHEN wear >= 220 THEN 1 ELSE 0 END AS twf
+      FROM r)
+SELECT reading_id, hdf, pwf, osf, twf,
+       CASE WHEN hdf = 1 OR pwf = 1 OR osf = 1 OR twf = 1 THEN 1
+            WHEN hdf IS NULL OR pwf IS NULL OR osf IS NULL OR twf IS NULL THEN NULL ELSE 0 END AS target
+FROM f
+"""
+
+DEDUPE_READINGS_SQL = """
+SELECT DISTINCT ON (reading_id) reading_id, machine_id, recorded_at, ingested_at, machine_failure FROM machine_readings
+"""
+
+DESCRIBE_FEATURES_SQL = """
+WITH v AS (
+  SELECT 'air_temp_k' AS feature, CASE WHEN isnan(air_temp_k) THEN NULL ELSE air_temp_k END AS x FROM machine_readings
+  UNION ALL SELECT 'process_temp_k', CASE WHEN isnan(process_temp_k) THEN NULL ELSE process_temp_k END FROM machine_readings
+  UNION ALL SELECT 'rotational_speed_rpm', rotational_speed_rpm::DOUBLE FROM machine_readings
+  UNION ALL SELECT 'torque_nm', CASE WHEN isnan(torque_nm) THEN NULL ELSE torque_nm END FROM machine_readings
+  UNION ALL SELECT 'tool_wear_min', tool_wear_min::DOUBLE FROM machine_readings)
+SELECT feature, COUNT(x) AS count, AVG(x) AS mean, STDDEV_SAMP(x) AS std, MIN(x) AS min,
+       QUANTILE_CONT(x, 0.25) AS p25, QUANTILE_CONT(x, 0.5) AS p50, QUANTILE_CONT(x, 0.75) AS p75, MAX(x) AS max
+FROM v WHERE x IS NOT NULL GROUP BY feature
+"""
+
+FAILURE_PARETO_SQL = """
+WITH d AS (SELECT DISTINCT ON (reading_id) * FROM machine_readings),
+c AS (SELECT 'twf' AS failure, COUNT(*) FILTER (WHERE twf = 1) AS count FROM d
+      UNION ALL SELECT 'hdf', COUNT(*) FILTER (WHERE hdf = 1) FROM d
+      UNION ALL SELECT 'pwf', COUNT(*) FILTER (WHERE pwf = 1) FROM d
+      UNION ALL SELECT 'osf', COUNT(*) FILTER (WHERE osf = 1) FROM d
+      UNION ALL SELECT 'rnf', COUNT(*) FILTER (WHERE rnf = 1) FROM d),
+p AS (SELECT failure, count, COALESCE(100.0 * count / NULLIF(SUM(count) OVER (), 0), 0.0) AS pct FROM c),
+q AS (SELECT *, SUM(pct) OVER (ORDER BY count DESC, failure ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_pct FROM p)
+SELECT failure, count::BIGINT AS count, pct, cum_pct,
+       COALESCE(LAG(cum_pct) OVER (ORDER BY count DESC, failure) < 80, true) AS vital
+FROM q
+"""

@@ -134,6 +134,29 @@ def boosted(rounds: int = 300, depth: int = 4, rate: float = 0.1) -> GBTClassifi
     )
 
 
+def concurrently(spark: SparkSession, tasks: list) -> list:
+    """Run independent fits from a small thread pool and return their results in task order.
+
+    Each fit is a chain of Spark jobs whose tasks are few when the training
+    table is small; submitting several fits at once lets the scheduler fill
+    idle slots. ``tribo.fit.parallelism`` sets the pool size (default 4).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    workers = max(1, min(len(tasks), int(spark.conf.get("tribo.fit.parallelism", "4"))))
+    if workers == 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
+def union_all(parts: list) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def fit_and_score(table: DataFrame, estimator, name: str, weighting=with_balanced_weight, scale: bool = True):
     train = weighting(table.filter(F.col("split") == "train"))
     test = table.filter(F.col("split") == "test").withColumn("weight", F.lit(1.0))
@@ -171,12 +194,9 @@ def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
         ("naive_bayes", NaiveBayes(featuresCol="features", labelCol=LABEL, weightCol="weight", modelType="gaussian"), with_balanced_weight, False),
         ("linear_svm", LinearSVC(featuresCol="features", labelCol=LABEL, weightCol="weight", regParam=0.01), with_balanced_weight, True),
     ]
-    results = [fit_and_score(table, est, name, w, scale=s)[1] for name, est, w, s in families]
-    results.append(knn_metrics(table))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.orderBy(F.desc("auc"), "model")
+    tasks = [lambda e=est, m=name, w=w, s=s: fit_and_score(table, e, m, w, scale=s)[1] for name, est, w, s in families]
+    tasks.append(lambda: knn_metrics(table))
+    return union_all(concurrently(spark, tasks)).orderBy(F.desc("auc"), "model")
 
 
 def knn_metrics(table: DataFrame, k: int = 5) -> DataFrame:
@@ -207,17 +227,16 @@ def cross_validate(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     table = failure_table(spark, root)
     folds = sampling.stratified_folds(table.select("reading_id", LABEL), "reading_id", LABEL, k, SEED)
     data = table.join(folds.select("reading_id", "fold"), "reading_id").cache()
-    rows, pooled = [], None
-    for f in range(k):
+
+    def fold(f: int):
         train = with_balanced_weight(data.filter(F.col("fold") != f))
         model = pipeline(logistic(1.0, train.count())).fit(train)
         scored = probability(model.transform(data.filter(F.col("fold") == f)))
-        rows.append(evaluate(scored, f"fold_{f}"))
-        part = scored.select("score", "rawPrediction", LABEL)
-        pooled = part if pooled is None else pooled.unionByName(part)
-    per_fold = rows[0]
-    for r in rows[1:]:
-        per_fold = per_fold.unionByName(r)
+        return evaluate(scored, f"fold_{f}"), scored.select("score", "rawPrediction", LABEL)
+
+    fits = concurrently(spark, [lambda f=f: fold(f) for f in range(k)])
+    per_fold = union_all([r for r, _ in fits])
+    pooled = union_all([p for _, p in fits])
     summary = per_fold.agg(
         F.lit("mean").alias("model"), F.avg("auc").alias("auc"), F.avg("accuracy").alias("accuracy"),
         F.avg("precision").alias("precision"), F.avg("recall").alias("recall"), F.avg("f1").alias("f1"),
@@ -238,7 +257,9 @@ def tune_hyperparameters(spark: SparkSession, root: str) -> DataFrame:
     est = forest(50, 2)
     grid = ParamGridBuilder().addGrid(est.maxDepth, [4, 8]).addGrid(est.numTrees, [20, 50]).build()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol=LABEL, metricName="areaUnderPR")
-    cv = CrossValidator(estimator=pipeline(est, scale=False), estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", seed=SEED)
+    cv = CrossValidator(estimator=pipeline(est, scale=False), estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", seed=SEED,
+        parallelism=int(spark.conf.get("tribo.fit.parallelism", "4")),
+    )
     fitted = cv.fit(train)
     trials = [
         (i, int(p[est.maxDepth]), int(p[est.numTrees]), float(m)) for i, (p, m) in enumerate(zip(grid, fitted.avgMetrics))
@@ -253,15 +274,15 @@ def tune_hyperparameters(spark: SparkSession, root: str) -> DataFrame:
 def learning_curve(spark: SparkSession, root: str, fractions=(0.10, 0.25, 0.50, 0.75, 1.0)) -> DataFrame:
     """Test metrics of the logistic model trained on growing hash-selected shares of the training rows."""
     table = failure_table(spark, root).cache()
-    out = None
-    for frac in fractions:
+
+    def point(frac: float) -> DataFrame:
         train = table.filter((F.col("split") == "train") & (sampling.uniform(SEED, "reading_id") < frac))
         sub = table.filter(F.col("split") == "test").unionByName(train)
         n = train.count()
         _, res = fit_and_score(sub, logistic(1.0, n), f"train_{int(frac * 100)}pct")
-        res = res.withColumn("train_rows", F.lit(n))
-        out = res if out is None else out.unionByName(res)
-    return out
+        return res.withColumn("train_rows", F.lit(n))
+
+    return union_all(concurrently(spark, [lambda f=f: point(f) for f in fractions]))
 
 
 def train_test_auc(table: DataFrame, estimator, name: str, scale: bool = True) -> DataFrame:
@@ -276,24 +297,28 @@ def overfit_gap(spark: SparkSession, root: str) -> DataFrame:
     """Train AUC minus test AUC for several regularisation strengths and tree depths."""
     table = failure_table(spark, root).cache()
     n = table.filter(F.col("split") == "train").count()
-    parts = [train_test_auc(table, logistic(c, n), f"logistic_C{c}") for c in (0.01, 1.0, 100.0)]
-    parts += [train_test_auc(table, DecisionTreeClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight", maxDepth=d), f"tree_depth{d}", False) for d in (3, 10)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tasks = [lambda c=c: train_test_auc(table, logistic(c, n), f"logistic_C{c}") for c in (0.01, 1.0, 100.0)]
+    tasks += [
+        lambda d=d: train_test_auc(
+            table, DecisionTreeClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight", maxDepth=d), f"tree_depth{d}", False
+        )
+        for d in (3, 10)
+    ]
+    return union_all(concurrently(spark, tasks))
 
 
 def l1_path(spark: SparkSession, root: str, Cs=(0.01, 0.05, 0.2, 1.0)) -> DataFrame:
     """L1 logistic coefficients, non-zero count and test metrics per C, with the L2 baseline."""
     table = failure_table(spark, root).cache()
     n = table.filter(F.col("split") == "train").count()
-    rows = []
-    for C, l1 in [*[(c, True) for c in Cs], (1.0, False)]:
+
+    def fit(C: float, l1: bool) -> tuple:
         model, res = fit_and_score(table, logistic(C, n, l1), f"{'l1' if l1 else 'l2'}_C{C}")
         coefs = [float(v) for v in model.stages[-1].coefficients]
         r = res.first()
-        rows.append((r["model"], C, "l1" if l1 else "l2", sum(1 for v in coefs if abs(v) > 1e-12), coefs, r["auc"], r["f1"]))
+        return (r["model"], C, "l1" if l1 else "l2", sum(1 for v in coefs if abs(v) > 1e-12), coefs, r["auc"], r["f1"])
+
+    rows = concurrently(spark, [lambda c=c, l1=l1: fit(c, l1) for c, l1 in [*[(c, True) for c in Cs], (1.0, False)]])
     return spark.createDataFrame(rows, "model string, C double, penalty string, nonzero int, coefficients array<double>, auc double, f1 double")
 
 
@@ -315,14 +340,15 @@ def prune_and_refit(spark: SparkSession, root: str) -> DataFrame:
     n = table.filter(F.col("split") == "train").count()
     lr, _ = fit_and_score(table, logistic(1.0, n), "logistic")
     order = [f for _, f in sorted(zip([-abs(float(v)) for v in lr.stages[-1].coefficients], FEATURES))]
-    out = None
-    for k in range(len(order), 1, -1):
+
+    def refit(k: int) -> DataFrame:
         keep = order[:k]
         train = with_balanced_weight(table.filter(F.col("split") == "train"))
         model = pipeline(logistic(1.0, n), features=keep).fit(train)
-        res = evaluate(probability(model.transform(table.filter(F.col("split") == "test"))), f"top_{k}").withColumn("features", F.lit(",".join(keep)))
-        out = res if out is None else out.unionByName(res)
-    return out
+        test = table.filter(F.col("split") == "test")
+        return evaluate(probability(model.transform(test)), f"top_{k}").withColumn("features", F.lit(",".join(keep)))
+
+    return union_all(concurrently(spark, [lambda k=k: refit(k) for k in range(len(order), 1, -1)]))
 
 
 def compare_datasets(spark: SparkSession, root: str) -> DataFrame:
@@ -337,14 +363,14 @@ def compare_datasets(spark: SparkSession, root: str) -> DataFrame:
     outl = clean.machine_features(clean.replace_outliers(real, SENSORS, "mean")).withColumns({c: F.col(c).cast("double") for c in FEATURES})
     decoy = sampling.add_noise(real, [], "reading_id", 0.0, extra=3)
     variants = {"real": (real, FEATURES), "augmented": (aug, FEATURES), "both": (real.unionByName(aug), FEATURES), "outliers_replaced": (outl.select(*table.columns), FEATURES), "decoys": (decoy, [*FEATURES, "decoy_0", "decoy_1", "decoy_2"])}
-    out = None
-    for name, (train, cols) in variants.items():
+
+    def fit(name: str, train: DataFrame, cols: list) -> DataFrame:
         w = with_balanced_weight(train)
         model = pipeline(logistic(1.0, w.count()), features=cols).fit(w)
         t = sampling.add_noise(test, [], "reading_id", 0.0, extra=3) if name == "decoys" else test
-        res = evaluate(probability(model.transform(t)), name)
-        out = res if out is None else out.unionByName(res)
-    return out
+        return evaluate(probability(model.transform(t)), name)
+
+    return union_all(concurrently(spark, [lambda m=m, t=t, c=c: fit(m, t, c) for m, (t, c) in variants.items()]))
 
 
 def sampled_attribution(spark: SparkSession, root: str, permutations: int = 4) -> DataFrame:
