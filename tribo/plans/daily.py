@@ -128,3 +128,19 @@ def publish(fc: DataFrame, path: str) -> DataFrame:
 def daily_forecast_publish(spark: SparkSession, root: str) -> DataFrame:
     """Forecast each plant's power a week ahead and publish the forecast table."""
     return publish(forecast(daily(spark, root)), f"{run_dir(spark, 'daily_forecast')}/forecast")
+
+
+# Results of the split and the sigma filter, in SQL over the raw table.
+CHRONOLOGICAL_SPLIT_SQL = """
+WITH d AS (SELECT DISTINCT plant, day FROM daily_plant),
+r AS (SELECT plant, day, ROW_NUMBER() OVER (PARTITION BY plant ORDER BY day) AS i, COUNT(*) OVER (PARTITION BY plant) AS n FROM d)
+SELECT plant, day, CASE WHEN i <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM r
+"""
+
+FILTER_SIGMA_SQL = """
+WITH a AS (SELECT plant, day, inflow, power FROM daily_plant WHERE inflow IS NOT NULL AND power IS NOT NULL),
+s1 AS (SELECT a.*, AVG(inflow) OVER (PARTITION BY plant) AS m, STDDEV_SAMP(inflow) OVER (PARTITION BY plant) AS s FROM a),
+b AS (SELECT plant, day, inflow, power FROM s1 WHERE s > 0 AND abs(inflow - m) < 3 * s),
+s2 AS (SELECT b.*, AVG(power) OVER (PARTITION BY plant) AS m, STDDEV_SAMP(power) OVER (PARTITION BY plant) AS s FROM b)
+SELECT plant, day, inflow, power FROM s2 WHERE s > 0 AND abs(power - m) < 3 * s
+"""

@@ -442,3 +442,46 @@ SELECT unit, tp::BIGINT AS tp, fp::BIGINT AS fp, fn::BIGINT AS fn, tn::BIGINT AS
                   THEN (tp * tn - fp * fn) / SQRT((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn)) ELSE 0 END, 4) AS mcc
 FROM c
 """
+
+VIBRATION_FEATURES_SQL = """
+SELECT request_id, h_rms * h_rms + v_rms * v_rms AS energy, h_rms / (v_rms + 1e-9) AS rms_ratio,
+       h_rms * h_kurt AS health_train, 1.0 / (1.0 + h_kurt + v_kurt) AS health_serve
+FROM diagnosis_requests
+"""
+
+MINMAX_SCALE_SQL = """
+WITH s AS (SELECT MIN(h_rms) AS a1, MAX(h_rms) AS b1, MIN(h_kurt) AS a2, MAX(h_kurt) AS b2, MIN(v_rms) AS a3, MAX(v_rms) AS b3,
+                  MIN(v_kurt) AS a4, MAX(v_kurt) AS b4, MIN(temp_mean) AS a5, MAX(temp_mean) AS b5
+           FROM diagnosis_requests WHERE requested_at < TIMESTAMPTZ '2024-05-01 00:00:00+00')
+SELECT request_id,
+       CASE WHEN b1 > a1 THEN (h_rms - a1) / (b1 - a1) ELSE h_rms * 0 END AS h_rms,
+       CASE WHEN b2 > a2 THEN (h_kurt - a2) / (b2 - a2) ELSE h_kurt * 0 END AS h_kurt,
+       CASE WHEN b3 > a3 THEN (v_rms - a3) / (b3 - a3) ELSE v_rms * 0 END AS v_rms,
+       CASE WHEN b4 > a4 THEN (v_kurt - a4) / (b4 - a4) ELSE v_kurt * 0 END AS v_kurt,
+       CASE WHEN b5 > a5 THEN (temp_mean - a5) / (b5 - a5) ELSE temp_mean * 0 END AS temp_mean
+FROM diagnosis_requests, s
+"""
+
+IMPUTE_MEDIAN_SQL = """
+WITH u AS (SELECT unit, MEDIAN(h_rms) AS m1, MEDIAN(h_kurt) AS m2, MEDIAN(v_rms) AS m3, MEDIAN(v_kurt) AS m4, MEDIAN(temp_mean) AS m5
+           FROM diagnosis_requests GROUP BY unit),
+t AS (SELECT MEDIAN(h_rms) AS m1, MEDIAN(h_kurt) AS m2, MEDIAN(v_rms) AS m3, MEDIAN(v_kurt) AS m4, MEDIAN(temp_mean) AS m5
+      FROM diagnosis_requests)
+SELECT r.request_id,
+       COALESCE(r.h_rms, u.m1, t.m1, 0) AS h_rms, COALESCE(r.h_kurt, u.m2, t.m2, 0) AS h_kurt,
+       COALESCE(r.v_rms, u.m3, t.m3, 0) AS v_rms, COALESCE(r.v_kurt, u.m4, t.m4, 0) AS v_kurt,
+       COALESCE(r.temp_mean, u.m5, t.m5, 0) AS temp_mean
+FROM diagnosis_requests r JOIN u ON r.unit = u.unit CROSS JOIN t
+"""
+
+DIAGNOSIS_REPORT_SQL = """
+WITH f AS (SELECT *, COALESCE(ml_prob >= ml_threshold, false) AS d FROM diagnosis_requests)
+SELECT request_id,
+       CASE WHEN d AND rul IS NOT NULL AND rul < alarm THEN 'danger' WHEN d THEN 'caution' ELSE 'normal' END AS status,
+       CASE WHEN d AND rul IS NOT NULL AND rul < alarm THEN 'immediate' WHEN d THEN 'within_24h' ELSE 'routine' END AS urgency,
+       list_filter([CASE WHEN h_rms > 0.5 THEN 'h_rms' END, CASE WHEN h_kurt > 5 THEN 'h_kurt' END,
+                    CASE WHEN temp_mean > 40 THEN 'temp_mean' END], lambda x: x IS NOT NULL) AS anomalies,
+       COALESCE(substring(passages[1], 1, 80), '') AS doc_basis,
+       COALESCE(len(cases), 0)::INT AS n_cases
+FROM f
+"""

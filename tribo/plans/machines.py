@@ -355,3 +355,32 @@ SELECT failure, count::BIGINT AS count, pct, cum_pct,
        COALESCE(LAG(cum_pct) OVER (ORDER BY count DESC, failure) < 80, true) AS vital
 FROM q
 """
+
+OUTLIER_REPORT_SQL = """
+WITH v AS (
+  SELECT 'air_temp_k' AS feature, CASE WHEN isnan(air_temp_k) THEN NULL ELSE air_temp_k END AS x FROM machine_readings
+  UNION ALL SELECT 'process_temp_k', CASE WHEN isnan(process_temp_k) THEN NULL ELSE process_temp_k END FROM machine_readings
+  UNION ALL SELECT 'rotational_speed_rpm', rotational_speed_rpm::DOUBLE FROM machine_readings
+  UNION ALL SELECT 'torque_nm', CASE WHEN isnan(torque_nm) THEN NULL ELSE torque_nm END FROM machine_readings
+  UNION ALL SELECT 'tool_wear_min', tool_wear_min::DOUBLE FROM machine_readings),
+q AS (SELECT feature, QUANTILE_CONT(x, 0.25) AS p25, QUANTILE_CONT(x, 0.75) AS p75, COUNT(x) AS n FROM v GROUP BY feature),
+f AS (SELECT feature, n, p25 - 1.5 * (p75 - p25) AS lo, p75 + 1.5 * (p75 - p25) AS hi FROM q)
+SELECT f.feature, COUNT(*) FILTER (WHERE v.x < f.lo OR v.x > f.hi) AS n_outliers,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE v.x < f.lo OR v.x > f.hi) / f.n, 2) AS pct, f.lo AS lo_fence, f.hi AS hi_fence
+FROM f JOIN v ON v.feature = f.feature WHERE v.x IS NOT NULL GROUP BY f.feature, f.n, f.lo, f.hi
+"""
+
+PROFILE_TABLE_SQL = """
+SELECT COUNT(*) AS n_rows, 18 AS n_cols,
+       (COUNT(*) FILTER (WHERE reading_id IS NULL) + COUNT(*) FILTER (WHERE machine_id IS NULL)
+        + COUNT(*) FILTER (WHERE product_id IS NULL) + COUNT(*) FILTER (WHERE type IS NULL)
+        + COUNT(*) FILTER (WHERE air_temp_k IS NULL OR isnan(air_temp_k))
+        + COUNT(*) FILTER (WHERE process_temp_k IS NULL OR isnan(process_temp_k))
+        + COUNT(*) FILTER (WHERE rotational_speed_rpm IS NULL) + COUNT(*) FILTER (WHERE torque_nm IS NULL OR isnan(torque_nm))
+        + COUNT(*) FILTER (WHERE tool_wear_min IS NULL) + COUNT(*) FILTER (WHERE recorded_at IS NULL)
+        + COUNT(*) FILTER (WHERE ingested_at IS NULL) + COUNT(*) FILTER (WHERE machine_failure IS NULL)
+        + COUNT(*) FILTER (WHERE twf IS NULL) + COUNT(*) FILTER (WHERE hdf IS NULL) + COUNT(*) FILTER (WHERE pwf IS NULL)
+        + COUNT(*) FILTER (WHERE osf IS NULL) + COUNT(*) FILTER (WHERE rnf IS NULL)
+        + COUNT(*) FILTER (WHERE failure_type IS NULL))::BIGINT AS missing_cells
+FROM machine_readings
+"""
