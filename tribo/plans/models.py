@@ -257,7 +257,12 @@ def tune_hyperparameters(spark: SparkSession, root: str) -> DataFrame:
     est = forest(50, 2)
     grid = ParamGridBuilder().addGrid(est.maxDepth, [4, 8]).addGrid(est.numTrees, [20, 50]).build()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol=LABEL, metricName="areaUnderPR")
-    cv = CrossValidator(estimator=pipeline(est, scale=False), estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", seed=SEED,
+    cv = CrossValidator(
+        estimator=pipeline(est, scale=False),
+        estimatorParamMaps=grid,
+        evaluator=evaluator,
+        foldCol="fold",
+        seed=SEED,
         parallelism=int(spark.conf.get("tribo.fit.parallelism", "4")),
     )
     fitted = cv.fit(train)
