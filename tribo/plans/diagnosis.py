@@ -485,3 +485,76 @@ SELECT request_id,
        COALESCE(len(cases), 0)::INT AS n_cases
 FROM f
 """
+
+# Evaluation results over the stand-in scores (score = ml_prob, actual = rul within the alarm), in SQL.
+_SCORED = """
+WITH s AS (SELECT unit, ml_prob AS score, COALESCE(rul IS NOT NULL AND rul <= alarm, false)::INT AS y, rul, cases
+           FROM diagnosis_requests WHERE ml_prob IS NOT NULL)
+"""
+
+CLASS_REPORT_SQL = _SCORED + """,
+c AS (SELECT COUNT(*) FILTER (WHERE score >= 0.5 AND y = 1)::DOUBLE AS tp, COUNT(*) FILTER (WHERE score >= 0.5 AND y = 0)::DOUBLE AS fp,
+             COUNT(*) FILTER (WHERE score < 0.5 AND y = 1)::DOUBLE AS fn, COUNT(*) FILTER (WHERE score < 0.5 AND y = 0)::DOUBLE AS tn FROM s),
+k AS (SELECT '0' AS class, CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS r,
+             (tn + fp)::BIGINT AS support FROM c
+      UNION ALL
+      SELECT '1', CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END,
+             (tp + fn)::BIGINT FROM c),
+f AS (SELECT class, p AS precision, r AS recall, CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0 END AS f1, support FROM k)
+SELECT * FROM f
+UNION ALL SELECT 'macro', AVG(precision), AVG(recall), AVG(f1), SUM(support)::BIGINT FROM f
+UNION ALL SELECT 'weighted', SUM(precision * support) / SUM(support), SUM(recall * support) / SUM(support),
+                 SUM(f1 * support) / SUM(support), SUM(support)::BIGINT FROM f
+"""
+
+ROC_CURVE_SQL = _SCORED + """,
+t AS (SELECT SUM(y)::DOUBLE AS P, SUM(1 - y)::DOUBLE AS N FROM s),
+g AS (SELECT score, SUM(y) AS pos, SUM(1 - y) AS neg FROM s GROUP BY score),
+c AS (SELECT score, SUM(pos) OVER (ORDER BY score DESC) AS tp, SUM(neg) OVER (ORDER BY score DESC) AS fp FROM g),
+pts AS (SELECT NULL::DOUBLE AS score, 0.0 AS fpr, 0.0 AS tpr, 0 AS o
+        UNION ALL SELECT score, fp / N, tp / P, 1 FROM c, t),
+a AS (SELECT *, (fpr - LAG(fpr) OVER w) * (tpr + LAG(tpr) OVER w) / 2 AS slice FROM pts WINDOW w AS (ORDER BY o, score DESC))
+SELECT score, fpr, tpr, CASE WHEN (SELECT P FROM t) > 0 AND (SELECT N FROM t) > 0 THEN SUM(slice) OVER () END AS auc FROM a
+"""
+
+AVERAGE_PRECISION_SQL = _SCORED + """,
+t AS (SELECT SUM(y)::DOUBLE AS P FROM s),
+g AS (SELECT score, SUM(y) AS pos, COUNT(*) AS n FROM s GROUP BY score),
+c AS (SELECT score, SUM(pos) OVER (ORDER BY score DESC) AS tp, SUM(n) OVER (ORDER BY score DESC) AS k FROM g),
+r AS (SELECT tp / P AS recall, tp / k AS precision, score FROM c, t WHERE P > 0),
+d AS (SELECT (recall - COALESCE(LAG(recall) OVER (ORDER BY score DESC), 0)) * precision AS step FROM r)
+SELECT (SELECT SUM(step) FROM d) AS average_precision
+"""
+
+THRESHOLD_SWEEP_SQL = _SCORED + """,
+th AS (SELECT i / 100.0 AS threshold FROM range(0, 101) AS r(i)),
+c AS (SELECT threshold, COUNT(*) FILTER (WHERE score >= threshold AND y = 1) AS tp, COUNT(*) FILTER (WHERE score >= threshold AND y = 0) AS fp,
+             COUNT(*) FILTER (WHERE score < threshold AND y = 1) AS fn
+      FROM th LEFT JOIN s ON true GROUP BY threshold),
+m AS (SELECT threshold, tp::BIGINT AS tp, fp::BIGINT AS fp, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall,
+             CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1 FROM c)
+SELECT *, ROW_NUMBER() OVER (ORDER BY f1 DESC, threshold) = 1 AS best FROM m
+"""
+
+REGRESSION_METRICS_SQL = """
+WITH p AS (SELECT CASE WHEN rul < 0 THEN 0 ELSE rul END AS yhat, list_avg(list_transform(cases, lambda c: c.rul)) AS y FROM diagnosis_requests),
+q AS (SELECT * FROM p WHERE yhat IS NOT NULL AND y IS NOT NULL)
+SELECT COUNT(*) AS n, SQRT(AVG((yhat - y) * (yhat - y))) AS rmse, AVG(abs(yhat - y)) AS mae,
+       CASE WHEN SUM((y - m) * (y - m)) > 0 THEN 1 - SUM((yhat - y) * (yhat - y)) / SUM((y - m) * (y - m)) END AS r2
+FROM q, (SELECT AVG(y) AS m FROM q)
+"""
+
+PROBABILITY_LOSSES_SQL = _SCORED + """,
+c AS (SELECT y, least(greatest(score, 1e-7), 1 - 1e-7) AS p FROM s)
+SELECT AVG(-(y * ln(p) + (1 - y) * ln(1 - p))) AS log_loss,
+       AVG(CASE WHEN y = 1 THEN -0.65 * pow(1 - p, 2) * ln(p) ELSE -(1 - 0.65) * pow(p, 2) * ln(1 - p) END) AS focal_loss
+FROM c
+"""
+
+RISKIEST_UNITS_SQL = """
+SELECT unit, mean_prob, rank FROM (
+  SELECT unit, AVG(ml_prob) AS mean_prob, ROW_NUMBER() OVER (ORDER BY AVG(ml_prob) DESC, unit)::INT AS rank
+  FROM diagnosis_requests WHERE ml_prob IS NOT NULL GROUP BY unit)
+WHERE rank <= 1
+"""
