@@ -558,3 +558,18 @@ SELECT unit, mean_prob, rank FROM (
   FROM diagnosis_requests WHERE ml_prob IS NOT NULL GROUP BY unit)
 WHERE rank <= 1
 """
+
+ERROR_ANALYSIS_SQL = """
+WITH s AS (SELECT *, CASE WHEN ml_prob >= 0.5 THEN CASE WHEN a THEN 'tp' ELSE 'fp' END ELSE CASE WHEN a THEN 'fn' ELSE 'tn' END END AS outcome
+           FROM (SELECT *, COALESCE(rul IS NOT NULL AND rul <= alarm, false) AS a FROM diagnosis_requests WHERE ml_prob IS NOT NULL))
+SELECT outcome, COUNT(*) AS n, AVG(h_rms) AS h_rms, AVG(h_kurt) AS h_kurt, AVG(v_rms) AS v_rms, AVG(temp_mean) AS temp_mean
+FROM s GROUP BY outcome
+"""
+
+CONFIDENCE_PROFILE_SQL = _SCORED + """,
+c AS (SELECT greatest(score, 1 - score) AS conf, (score >= 0.5) = (y = 1) AS right_ FROM s)
+SELECT ROUND(AVG(conf), 3) AS mean_conf, ROUND(MEDIAN(conf), 3) AS median_conf,
+       ROUND(AVG(CASE WHEN conf >= 0.9 THEN 1.0 ELSE 0.0 END), 3) AS share_high,
+       ROUND(AVG(conf) FILTER (WHERE right_), 3) AS mean_right, ROUND(AVG(conf) FILTER (WHERE NOT right_), 3) AS mean_wrong
+FROM c
+"""

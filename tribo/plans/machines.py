@@ -384,3 +384,69 @@ SELECT COUNT(*) AS n_rows, 18 AS n_cols,
         + COUNT(*) FILTER (WHERE failure_type IS NULL))::BIGINT AS missing_cells
 FROM machine_readings
 """
+
+
+def _nan_free(c: str) -> str:
+    return f"CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END"
+
+
+_FEATURE_ROWS = f"""
+WITH f AS (
+  SELECT {_nan_free("air_temp_k")} AS air_temp_k, {_nan_free("process_temp_k")} AS process_temp_k,
+         rotational_speed_rpm::DOUBLE AS rotational_speed_rpm, {_nan_free("torque_nm")} AS torque_nm,
+         tool_wear_min::DOUBLE AS tool_wear_min,
+         {_nan_free("torque_nm")} * rotational_speed_rpm * 2 * pi() / 60 AS power_w,
+         tool_wear_min * {_nan_free("torque_nm")} AS overstrain,
+         {_nan_free("process_temp_k")} - {_nan_free("air_temp_k")} AS temp_diff_k,
+         machine_failure::DOUBLE AS machine_failure
+  FROM machine_readings)
+"""
+
+# Pearson r of every ordered pair of features on the rows where both are present.
+CORRELATION_MATRIX_SQL = _FEATURE_ROWS + "\n UNION ALL ".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, CASE WHEN VAR_POP({a}) > 0 AND VAR_POP({b}) > 0 THEN CORR({a}, {b}) END AS r, COUNT(*) AS n "
+    f"FROM f WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
+    for a in CORRELATED
+    for b in CORRELATED
+)
+
+TOP_TARGET_CORRELATIONS_SQL = f"""
+SELECT feature, r, rank FROM (
+  SELECT a AS feature, r, ROW_NUMBER() OVER (ORDER BY abs(r) DESC NULLS LAST, a)::INT AS rank
+  FROM ({CORRELATION_MATRIX_SQL}) WHERE b = 'machine_failure' AND a <> 'machine_failure')
+WHERE rank <= 3
+"""
+
+_SENSOR_VALUES = "\n  UNION ALL ".join(
+    f"SELECT machine_failure, '{c}' AS feature, {_nan_free(c)} AS x FROM machine_readings" for c in SENSORS
+)
+
+GROUP_DISTRIBUTION_SQL = f"""
+WITH v AS ({_SENSOR_VALUES}),
+q AS (SELECT machine_failure, feature, AVG(x) AS mean, QUANTILE_CONT(x, 0.25) AS p25, QUANTILE_CONT(x, 0.5) AS p50,
+             QUANTILE_CONT(x, 0.75) AS p75
+      FROM v WHERE x IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, p25 - 1.5 * (p75 - p25) AS lo, p75 + 1.5 * (p75 - p25) AS hi FROM q)
+SELECT b.machine_failure, b.feature, b.mean, b.p25, b.p50, b.p75,
+       MIN(v.x) FILTER (WHERE v.x >= b.lo) AS whisker_lo, MAX(v.x) FILTER (WHERE v.x <= b.hi) AS whisker_hi,
+       COUNT(*) FILTER (WHERE v.x < b.lo OR v.x > b.hi) AS n_outliers
+FROM b JOIN v ON v.machine_failure = b.machine_failure AND v.feature = b.feature AND v.x IS NOT NULL
+GROUP BY b.machine_failure, b.feature, b.mean, b.p25, b.p50, b.p75
+"""
+
+FEATURE_HISTOGRAM_SQL = f"""
+WITH v AS ({_SENSOR_VALUES}),
+r AS (SELECT feature, MIN(x) AS mn, MAX(x) AS mx, (MAX(x) - MIN(x)) / 30.0 AS w FROM v WHERE x IS NOT NULL GROUP BY feature),
+c AS (SELECT v.feature, CASE WHEN r.mx = r.mn THEN 0 ELSE least(floor((v.x - r.mn) / r.w)::INT, 29) END AS bin, COUNT(*) AS n
+      FROM v JOIN r USING (feature) WHERE v.x IS NOT NULL GROUP BY ALL),
+g AS (SELECT feature, mn, w, range AS bin FROM r, range(0, 30))
+SELECT g.feature, g.bin::INT AS bin, g.mn + g.bin * g.w AS lo, g.mn + (g.bin + 1) * g.w AS hi, COALESCE(c.n, 0)::BIGINT AS count
+FROM g LEFT JOIN c ON c.feature = g.feature AND c.bin = g.bin
+"""
+
+STANDARD_SCALE_SQL = f"""
+WITH v AS (SELECT reading_id, recorded_at, {", ".join(f"{_nan_free(c)} AS {c}" for c in SENSORS)} FROM machine_readings),
+s AS (SELECT {", ".join(f"AVG({c}) AS m_{c}, CASE WHEN STDDEV_POP({c}) = 0 THEN 1 ELSE STDDEV_POP({c}) END AS s_{c}" for c in SENSORS)}
+      FROM v WHERE recorded_at < TIMESTAMPTZ '2024-05-01 00:00:00+00' AND {" AND ".join(f"{c} IS NOT NULL" for c in SENSORS)})
+SELECT reading_id, {", ".join(f"({c} - m_{c}) / s_{c} AS {c}" for c in SENSORS)} FROM v, s
+"""
