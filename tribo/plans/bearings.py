@@ -168,3 +168,58 @@ def bearing_feature_build(spark: SparkSession, root: str) -> DataFrame:
     for row in series.split_summary(stored).orderBy(F.col("split").asc_nulls_last()).collect():
         log.info("%s", f"split={row['split'] or 'all'} units={row['units']} rows={row['rows']} degraded%={row['degraded_pct']}")
     return stored
+
+
+# Results of the raw-file jobs in SQL over the line tables: parsed samples, snapshot
+# statistics, labels, remaining life, splits and attached temperatures.
+_SNAPSHOT_ROWS = """
+WITH p AS (SELECT unit, file_name, line_no, line, string_split(line, ',') AS f, COALESCE(len(string_split(line, ',')), 0) AS n
+           FROM acc_lines),
+q AS (SELECT *, TRY_CAST(CASE WHEN n = 2 THEN f[1] WHEN n >= 6 THEN f[n - 1] END AS DOUBLE) AS h,
+                TRY_CAST(CASE WHEN n = 2 THEN f[2] WHEN n >= 6 THEN f[n] END AS DOUBLE) AS v FROM p),
+files AS (SELECT unit, file_name,
+                 bool_and(COALESCE(line IS NOT NULL AND (n = 2 OR n >= 6) AND h IS NOT NULL AND v IS NOT NULL, false))
+                 AND MIN(n) = MAX(n) AS ok
+          FROM q GROUP BY unit, file_name),
+numbered AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY unit ORDER BY file_name)::INT AS step FROM files),
+snap AS (SELECT q.unit, numbered.step, q.file_name, q.line_no, true AS ok, q.h AS h_acc, q.v AS v_acc
+         FROM q JOIN numbered ON q.unit = numbered.unit AND q.file_name = numbered.file_name WHERE numbered.ok
+         UNION ALL
+         SELECT unit, step, file_name, NULL::INT, false, NULL::DOUBLE, NULL::DOUBLE FROM numbered WHERE NOT ok),
+ch AS (SELECT unit, step, 'h' AS channel, h_acc AS x FROM snap WHERE ok
+       UNION ALL SELECT unit, step, 'v', v_acc FROM snap WHERE ok),
+mu AS (SELECT unit, step, channel, AVG(x) AS m FROM ch GROUP BY ALL),
+mom AS (SELECT ch.unit, ch.step, ch.channel, SQRT(AVG(x * x)) AS rms, AVG(power(x - m, 2)) AS m2, AVG(power(x - m, 3)) AS m3,
+               AVG(power(x - m, 4)) AS m4, MAX(abs(x)) AS peak
+        FROM ch JOIN mu ON ch.unit = mu.unit AND ch.step = mu.step AND ch.channel = mu.channel GROUP BY ALL),
+feat AS (SELECT unit, step, channel, rms, CASE WHEN m2 > 0 THEN m4 / (m2 * m2) END AS kurt,
+                CASE WHEN m2 > 0 THEN m3 / power(m2, 1.5) END AS skew, peak / (rms + 1e-10) AS crest FROM mom)
+"""
+
+READ_VIBRATION_SNAPSHOTS_SQL = _SNAPSHOT_ROWS + "SELECT * FROM snap"
+
+SNAPSHOT_FEATURES_SQL = _SNAPSHOT_ROWS + "SELECT * FROM feat"
+
+DEGRADATION_LABELS_SQL = _SNAPSHOT_ROWS + """,
+r AS (SELECT unit, step, rms, ROW_NUMBER() OVER (PARTITION BY unit ORDER BY step) AS i FROM feat WHERE channel = 'h'),
+t AS (SELECT unit, 2.5 * AVG(rms) FILTER (WHERE i <= 10) AS threshold FROM r GROUP BY unit)
+SELECT r.unit, r.step, t.threshold, (r.rms > t.threshold)::INT AS label FROM r JOIN t ON r.unit = t.unit
+"""
+
+REMAINING_LIFE_SQL = _SNAPSHOT_ROWS + """,
+r AS (SELECT unit, step, COUNT(*) OVER (PARTITION BY unit) AS rows FROM feat WHERE channel = 'h')
+SELECT unit, step, (rows - step)::INT AS rul, greatest(least((rows - step) / rows, 1.0), 0.0) AS rul_pct FROM r
+"""
+
+ASSIGN_SPLIT_SQL = """
+SELECT DISTINCT a.unit, m.split FROM acc_lines a JOIN unit_manifest m ON a.unit = m.unit
+"""
+
+ATTACH_TEMPERATURE_SQL = """
+WITH t AS (SELECT unit, regexp_extract(file_name, '(\\d+)', 1)::INT AS file_no, string_split(line, ',') AS f,
+                  len(string_split(line, ',')) AS n FROM temp_lines),
+v AS (SELECT unit, file_no, TRY_CAST(CASE WHEN n = 2 THEN f[1] WHEN n >= 6 THEN f[n - 1] END AS DOUBLE) AS x FROM t),
+m AS (SELECT unit, file_no, CASE WHEN COUNT(*) = COUNT(x) THEN AVG(x) END AS temp_mean FROM v GROUP BY ALL),
+a AS (SELECT DISTINCT unit, file_name, regexp_extract(file_name, '(\\d+)', 1)::INT AS file_no FROM acc_lines)
+SELECT a.unit, a.file_name, m.temp_mean FROM a LEFT JOIN m ON a.unit = m.unit AND a.file_no = m.file_no
+"""
