@@ -223,3 +223,54 @@ m AS (SELECT unit, file_no, CASE WHEN COUNT(*) = COUNT(x) THEN AVG(x) END AS tem
 a AS (SELECT DISTINCT unit, file_name, regexp_extract(file_name, '(\\d+)', 1)::INT AS file_no FROM acc_lines)
 SELECT a.unit, a.file_name, m.temp_mean FROM a LEFT JOIN m ON a.unit = m.unit AND a.file_no = m.file_no
 """
+
+_TEMPERATURE_ROWS = """,
+tv AS (SELECT unit, regexp_extract(file_name, '(\\d+)', 1)::INT AS file_no, string_split(line, ',') AS f,
+              len(string_split(line, ',')) AS n FROM temp_lines),
+tx AS (SELECT unit, file_no, TRY_CAST(CASE WHEN n = 2 THEN f[1] WHEN n >= 6 THEN f[n - 1] END AS DOUBLE) AS x FROM tv),
+tm AS (SELECT unit, file_no, CASE WHEN COUNT(*) = COUNT(x) THEN AVG(x) END AS temp_mean FROM tx GROUP BY ALL),
+rows_ AS (SELECT k.unit, k.step, tm.temp_mean, ROW_NUMBER() OVER (PARTITION BY k.unit ORDER BY k.step) AS i
+          FROM numbered k LEFT JOIN tm ON k.unit = tm.unit AND regexp_extract(k.file_name, '(\\d+)', 1)::INT = tm.file_no
+          WHERE k.ok AND {units}),
+nb AS (SELECT *,
+              last_value(CASE WHEN temp_mean IS NOT NULL THEN i END IGNORE NULLS) OVER back AS i0,
+              last_value(temp_mean IGNORE NULLS) OVER back AS v0,
+              first_value(CASE WHEN temp_mean IS NOT NULL THEN i END IGNORE NULLS) OVER ahead AS i1,
+              first_value(temp_mean IGNORE NULLS) OVER ahead AS v1
+       FROM rows_
+       WINDOW back AS (PARTITION BY unit ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+              ahead AS (PARTITION BY unit ORDER BY i ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+filled AS (SELECT unit, step, CASE WHEN temp_mean IS NOT NULL THEN temp_mean
+                                   WHEN i0 IS NOT NULL AND i1 IS NOT NULL THEN v0 + (v1 - v0) * (i - i0) / (i1 - i0)
+                                   WHEN i0 IS NOT NULL THEN v0 WHEN i1 IS NOT NULL THEN v1 END AS t FROM nb),
+interp AS (SELECT unit, step, COALESCE(t, (SELECT MEDIAN(t) FROM filled), 0.0) AS temp_mean FROM filled)
+"""
+
+INTERPOLATE_GAPS_SQL = _SNAPSHOT_ROWS + _TEMPERATURE_ROWS.format(units="true") + "SELECT * FROM interp"
+
+BEARING_FEATURE_BUILD_SQL = _SNAPSHOT_ROWS + _TEMPERATURE_ROWS.format(
+    units="k.unit IN (SELECT unit FROM unit_manifest)"
+) + """,
+hv AS (SELECT h.unit, h.step, h.rms AS h_rms, h.kurt AS h_kurt, h.skew AS h_skew, h.crest AS h_crest,
+              v.rms AS v_rms, v.kurt AS v_kurt, v.skew AS v_skew, v.crest AS v_crest,
+              ROW_NUMBER() OVER (PARTITION BY h.unit ORDER BY h.step) AS i, COUNT(*) OVER (PARTITION BY h.unit) AS rows
+       FROM feat h JOIN feat v ON h.unit = v.unit AND h.step = v.step AND h.channel = 'h' AND v.channel = 'v'),
+th AS (SELECT unit, 2.5 * AVG(h_rms) FILTER (WHERE i <= 10) AS threshold FROM hv GROUP BY unit)
+SELECT hv.unit, hv.step, m.split, h_rms, h_kurt, h_skew, h_crest, v_rms, v_kurt, v_skew, v_crest, interp.temp_mean,
+       h_rms * h_rms + v_rms * v_rms AS energy, h_rms * h_kurt AS health_idx, h_rms / (v_rms + 1e-9) AS rms_ratio,
+       th.threshold, (h_rms > th.threshold)::INT AS label, (rows - hv.step)::INT AS rul,
+       greatest(least((rows - hv.step) / rows, 1.0), 0.0) AS rul_pct
+FROM hv JOIN unit_manifest m ON hv.unit = m.unit JOIN th ON hv.unit = th.unit
+     JOIN interp ON hv.unit = interp.unit AND hv.step = interp.step
+"""
+
+UNIT_SUMMARY_SQL = f"""
+SELECT unit, COUNT(*) AS snapshots, MAX(step) AS last_step, ROUND(100.0 * AVG(label), 1) AS degraded_pct,
+       MIN(rul) AS rul_min, MAX(rul) AS rul_max
+FROM ({BEARING_FEATURE_BUILD_SQL}) GROUP BY unit
+"""
+
+SPLIT_SUMMARY_SQL = f"""
+SELECT split, COUNT(DISTINCT unit) AS units, COUNT(*) AS rows, ROUND(100.0 * AVG(label), 1) AS degraded_pct
+FROM ({BEARING_FEATURE_BUILD_SQL}) GROUP BY ROLLUP (split)
+"""
