@@ -35,6 +35,13 @@ def same_rows(got, want, tol: float = 1e-6) -> str | None:
             if isinstance(x, float) and isinstance(y, float):
                 if not math.isclose(x, y, rel_tol=tol, abs_tol=tol):
                     return f"{a} != {b}"
+            elif isinstance(x, list) and isinstance(y, list) and len(x) == len(y):
+                for u, v in zip(x, y):
+                    if isinstance(u, float) and isinstance(v, float):
+                        if not math.isclose(u, v, rel_tol=tol, abs_tol=tol):
+                            return f"{a} != {b}"
+                    elif u != v:
+                        return f"{a} != {b}"
             elif x != y:
                 return f"{a} != {b}"
     return None

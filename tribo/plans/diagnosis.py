@@ -573,3 +573,55 @@ SELECT ROUND(AVG(conf), 3) AS mean_conf, ROUND(MEDIAN(conf), 3) AS median_conf,
        ROUND(AVG(conf) FILTER (WHERE right_), 3) AS mean_right, ROUND(AVG(conf) FILTER (WHERE NOT right_), 3) AS mean_wrong
 FROM c
 """
+
+
+def _case_vectors_sql(rows: str, bounds_from: str, fill_median: bool) -> str:
+    """SQL of (request_id, unit, rul, vec): fill, min-max scale with the bounds of ``bounds_from``, L2-normalise."""
+    fills = ", ".join(
+        f"COALESCE({c}, (SELECT MEDIAN({c}) FROM {rows}), 0.0) AS {c}" if fill_median else f"COALESCE({c}, 0.0) AS {c}"
+        for c in CASE_FEATURES
+    )
+    scaled = ", ".join(
+        f"CASE WHEN b.hi_{c} > b.lo_{c} THEN (f.{c} - b.lo_{c}) / (b.hi_{c} - b.lo_{c}) ELSE 0.0 END" for c in CASE_FEATURES
+    )
+    return f"""(
+      SELECT request_id, unit, rul,
+             CASE WHEN n > 0 THEN list_transform(v, lambda x: x / n) ELSE list_transform(v, lambda x: x * 0.0) END AS vec
+      FROM (SELECT *, sqrt(list_sum(list_transform(v, lambda x: x * x))) AS n
+            FROM (SELECT f.request_id, f.unit, f.rul, [{scaled}] AS v
+                  FROM (SELECT request_id, unit, rul, {fills} FROM {rows}) f, {bounds_from} b)))"""
+
+
+def _bounds_sql(filled: str) -> str:
+    cols = ", ".join(f"MIN({c}) AS lo_{c}, MAX({c}) AS hi_{c}" for c in CASE_FEATURES)
+    return f"(SELECT {cols} FROM {filled})"
+
+
+def _filled_sql(rows: str) -> str:
+    fills = ", ".join(f"COALESCE({c}, (SELECT MEDIAN({c}) FROM {rows}), 0.0) AS {c}" for c in CASE_FEATURES)
+    return f"(SELECT {fills} FROM {rows})"
+
+
+_PAST = "(SELECT * FROM diagnosis_requests WHERE requested_at < TIMESTAMPTZ '2024-06-01 00:00:00+00')"
+_LATER = "(SELECT * FROM diagnosis_requests WHERE requested_at >= TIMESTAMPTZ '2024-06-01 00:00:00+00')"
+
+BUILD_CASE_INDEX_SQL = "SELECT * FROM " + _case_vectors_sql(
+    "diagnosis_requests", _bounds_sql(_filled_sql("diagnosis_requests")), True
+)
+
+_MATCHES = f"""
+WITH idx AS (SELECT * FROM {_case_vectors_sql(_PAST, _bounds_sql(_filled_sql(_PAST)), True)}),
+q AS (SELECT * FROM {_case_vectors_sql(_LATER, _bounds_sql(_filled_sql(_PAST)), False)}),
+c AS (SELECT q.request_id AS query_id, idx.request_id AS case_id, idx.rul, list_dot_product(q.vec, idx.vec) AS cos FROM q, idx),
+m AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY query_id ORDER BY cos DESC, case_id)::INT AS rank FROM c)
+"""
+
+SIMILAR_CASES_SQL = _MATCHES + "SELECT query_id, rank, case_id, ROUND(100 * cos, 1) AS similarity FROM m WHERE rank <= 5"
+
+NEIGHBOUR_LIFE_SQL = _MATCHES + """,
+s AS (SELECT query_id, rul, ROUND(100 * cos, 1) AS sim FROM m WHERE rank <= 5)
+SELECT query_id,
+       ROUND(SUM(rul * sim) FILTER (WHERE sim > 0 AND rul IS NOT NULL) / SUM(sim) FILTER (WHERE sim > 0 AND rul IS NOT NULL), 1) AS est_rul,
+       COUNT(*)::INT AS n_matches, AVG(sim) AS mean_sim
+FROM s GROUP BY query_id
+"""
