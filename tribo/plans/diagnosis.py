@@ -625,3 +625,27 @@ SELECT query_id,
        COUNT(*)::INT AS n_matches, AVG(sim) AS mean_sim
 FROM s GROUP BY query_id
 """
+
+GUARDED_DIAGNOSIS_BATCH_SQL = """
+WITH f AS (
+  SELECT *,
+         COALESCE(h_rms < 0 OR h_rms > 5, false) OR COALESCE(v_rms < 0 OR v_rms > 5, false)
+           OR COALESCE(h_kurt < 0 OR h_kurt > 50, false) OR COALESCE(temp_mean < -10 OR temp_mean > 100, false) AS gate_failed,
+         COALESCE(abs(ml_prob - ml_threshold) < 0.15, true) AS hedged,
+         COALESCE(ml_prob >= ml_threshold, false) AS d,
+         COALESCE(len(cases), 0) > 0 OR COALESCE(len(passages), 0) > 0 OR COALESCE(rul > 0, false) AS evidence,
+         COALESCE(rul_reliable AND rul IS NOT NULL AND rul <= alarm, false) AS u
+  FROM diagnosis_requests),
+g AS (SELECT *, gate_failed OR (hedged AND NOT evidence) AS abstain FROM f)
+SELECT request_id,
+       CASE WHEN abstain THEN 'undetermined'
+            WHEN hedged THEN CASE WHEN d AND u THEN 'danger' WHEN d OR u THEN 'caution' ELSE 'normal' END
+            WHEN d AND rul IS NOT NULL AND rul < alarm THEN 'danger' WHEN d THEN 'caution' ELSE 'normal' END AS status,
+       CASE WHEN abstain THEN NULL WHEN d AND rul IS NOT NULL AND rul < alarm THEN 'immediate' WHEN d THEN 'within_24h'
+            ELSE 'routine' END AS urgency,
+       hedged, gate_failed,
+       CASE WHEN abstain THEN []::VARCHAR[]
+            ELSE list_filter([CASE WHEN h_rms > 0.5 THEN 'h_rms' END, CASE WHEN h_kurt > 5 THEN 'h_kurt' END,
+                              CASE WHEN temp_mean > 40 THEN 'temp_mean' END], lambda x: x IS NOT NULL) END AS anomalies
+FROM g
+"""

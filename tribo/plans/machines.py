@@ -450,3 +450,18 @@ s AS (SELECT {", ".join(f"AVG({c}) AS m_{c}, CASE WHEN STDDEV_POP({c}) = 0 THEN
       FROM v WHERE recorded_at < TIMESTAMPTZ '2024-05-01 00:00:00+00' AND {" AND ".join(f"{c} IS NOT NULL" for c in SENSORS)})
 SELECT reading_id, {", ".join(f"({c} - m_{c}) / s_{c} AS {c}" for c in SENSORS)} FROM v, s
 """
+
+_GRADE = "regexp_replace(type, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')"
+
+ONE_HOT_GRADE_SQL = f"""
+SELECT reading_id, COALESCE(({_GRADE}) = 'H', false)::INT AS type_H, COALESCE(({_GRADE}) = 'L', false)::INT AS type_L,
+       COALESCE(({_GRADE}) = 'M', false)::INT AS type_M
+FROM machine_readings
+"""
+
+ORDINAL_ENCODE_SQL = f"""
+WITH r AS (SELECT reading_id, {_GRADE} AS g FROM machine_readings),
+k AS (SELECT g, (ROW_NUMBER() OVER (ORDER BY g) - 1)::INT AS rank_code FROM (SELECT DISTINCT g FROM r WHERE g IS NOT NULL))
+SELECT r.reading_id, (CASE r.g WHEN 'L' THEN 0 WHEN 'M' THEN 1 WHEN 'H' THEN 2 END)::INT AS fixed_code, k.rank_code
+FROM r LEFT JOIN k ON r.g = k.g
+"""
