@@ -1,4 +1,4 @@
-"""Row comparison with a tolerance for floating-point values."""
+"""Row comparison with a tolerance for floating-point values, also inside arrays."""
 
 from __future__ import annotations
 
@@ -24,6 +24,14 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
+def _close(x, y, tol: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=tol, abs_tol=tol)
+    if isinstance(x, (list, tuple)) and isinstance(y, (list, tuple)):
+        return len(x) == len(y) and all(_close(u, v, tol) for u, v in zip(x, y))
+    return x == y
+
+
 def same_rows(got, want, tol: float = 1e-6) -> str | None:
     """None when the two row lists match as multisets (floats within ``tol``), else a message."""
     g = sorted((tuple(_norm(x) for x in r) for r in got), key=_key)
@@ -31,17 +39,6 @@ def same_rows(got, want, tol: float = 1e-6) -> str | None:
     if len(g) != len(w):
         return f"row counts differ: {len(g)} != {len(w)}"
     for a, b in zip(g, w):
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                if not math.isclose(x, y, rel_tol=tol, abs_tol=tol):
-                    return f"{a} != {b}"
-            elif isinstance(x, list) and isinstance(y, list) and len(x) == len(y):
-                for u, v in zip(x, y):
-                    if isinstance(u, float) and isinstance(v, float):
-                        if not math.isclose(u, v, rel_tol=tol, abs_tol=tol):
-                            return f"{a} != {b}"
-                    elif u != v:
-                        return f"{a} != {b}"
-            elif x != y:
-                return f"{a} != {b}"
+        if not _close(a, b, tol):
+            return f"{a} != {b}"
     return None

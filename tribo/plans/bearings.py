@@ -274,3 +274,11 @@ SPLIT_SUMMARY_SQL = f"""
 SELECT split, COUNT(DISTINCT unit) AS units, COUNT(*) AS rows, ROUND(100.0 * AVG(label), 1) AS degraded_pct
 FROM ({BEARING_FEATURE_BUILD_SQL}) GROUP BY ROLLUP (split)
 """
+
+LOOKBACK_SEQUENCES_SQL = f"""
+WITH b AS ({BEARING_FEATURE_BUILD_SQL}),
+r AS (SELECT unit, step, rul, [h_rms, h_kurt, v_rms, v_kurt, temp_mean] AS x, ROW_NUMBER() OVER (PARTITION BY unit ORDER BY step) AS i
+      FROM b),
+w AS (SELECT unit, step, rul, i, list(x) OVER (PARTITION BY unit ORDER BY i ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS inputs FROM r)
+SELECT unit, step AS end_step, inputs, rul AS target FROM w WHERE i > 30
+"""

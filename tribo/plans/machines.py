@@ -465,3 +465,27 @@ k AS (SELECT g, (ROW_NUMBER() OVER (ORDER BY g) - 1)::INT AS rank_code FROM (SEL
 SELECT r.reading_id, (CASE r.g WHEN 'L' THEN 0 WHEN 'M' THEN 1 WHEN 'H' THEN 2 END)::INT AS fixed_code, k.rank_code
 FROM r LEFT JOIN k ON r.g = k.g
 """
+
+REPLACE_OUTLIERS_SQL = f"""
+WITH v AS (SELECT reading_id, {", ".join(f"{_nan_free(c)} AS {c}" for c in SENSORS)} FROM machine_readings),
+s AS (SELECT {", ".join(f"QUANTILE_CONT({c}, 0.25) AS a_{c}, QUANTILE_CONT({c}, 0.75) AS b_{c}, AVG({c}) AS m_{c}" for c in SENSORS)} FROM v)
+SELECT reading_id, {", ".join(
+    f"CASE WHEN {c} < a_{c} - 1.5 * (b_{c} - a_{c}) OR {c} > b_{c} + 1.5 * (b_{c} - a_{c}) THEN m_{c} ELSE {c} END AS {c}"
+    for c in SENSORS)}
+FROM v, s
+"""
+
+_INPUTS = [*SENSORS, *DERIVED]
+
+POLYNOMIAL_FEATURES_SQL = f"""
+WITH f AS (
+  SELECT reading_id, {_nan_free("air_temp_k")} AS air_temp_k, {_nan_free("process_temp_k")} AS process_temp_k,
+         rotational_speed_rpm::DOUBLE AS rotational_speed_rpm, {_nan_free("torque_nm")} AS torque_nm,
+         tool_wear_min::DOUBLE AS tool_wear_min,
+         {_nan_free("torque_nm")} * rotational_speed_rpm * 2 * pi() / 60 AS power_w,
+         tool_wear_min * {_nan_free("torque_nm")} AS overstrain,
+         {_nan_free("process_temp_k")} - {_nan_free("air_temp_k")} AS temp_diff_k
+  FROM machine_readings),
+x AS (SELECT reading_id, [{", ".join(_INPUTS)}] AS x FROM f WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _INPUTS)})
+SELECT reading_id, x || [{", ".join(f"x[{i + 1}] * x[{j + 1}]" for i in range(8) for j in range(i, 8))}] AS poly FROM x
+"""
