@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tribo.functions.ordinal import number_rows
 from tribo.operators import selection, series, signal
 from tribo.session import run_dir
 from tribo.sources import snapshots
@@ -104,6 +105,26 @@ def remaining_life(spark: SparkSession, root: str) -> DataFrame:
     return series.remaining_life(rows).select("unit", "step", "rul", "rul_pct")
 
 
+def rms_trend(spark: SparkSession, root: str, window: int = 10) -> DataFrame:
+    """Least-squares slope of horizontal RMS over each snapshot's trailing ``window`` readable snapshots.
+
+    A rising slope warns of wear before the RMS crosses the degradation
+    threshold. x is the snapshot's position in its unit; ``n`` is the number
+    of snapshots in the window (fewer at the start of a unit; the slope is
+    NULL below two). Each row is copied to the ``window`` windows it belongs
+    to and the windows are grouped by (unit, end position), so a unit with
+    very many snapshots spreads over many tasks instead of one window task.
+    """
+    rows = _h_channel(spark, root).select("unit", "step", "rms")
+    ranked = number_rows(rows, ["unit"], ["step"], "pos")
+    copies = ranked.withColumn("end_pos", F.explode(F.sequence(F.col("pos"), F.col("pos") + F.lit(window - 1))))
+    windows = copies.groupBy("unit", "end_pos").agg(
+        F.regr_slope("rms", F.col("pos").cast("double")).alias("slope"), F.count(F.lit(1)).alias("n")
+    )
+    ends = ranked.select("unit", F.col("pos").alias("end_pos"), "step")
+    return windows.join(ends, ["unit", "end_pos"]).select("unit", "step", "slope", "n")
+
+
 def pivot_series(spark: SparkSession, root: str) -> DataFrame:
     """Step x unit matrix of mean horizontal RMS, one column per unit."""
     return series.pivot_series(_h_channel(spark, root).select("unit", "step", "rms"))
@@ -282,3 +303,9 @@ r AS (SELECT unit, step, rul, [h_rms, h_kurt, v_rms, v_kurt, temp_mean] AS x, RO
 w AS (SELECT unit, step, rul, i, list(x) OVER (PARTITION BY unit ORDER BY i ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS inputs FROM r)
 SELECT unit, step AS end_step, inputs, rul AS target FROM w WHERE i > 30
 """
+
+RMS_TREND_SQL = _SNAPSHOT_ROWS + """,
+r AS (SELECT unit, step, rms, ROW_NUMBER() OVER (PARTITION BY unit ORDER BY step) AS i FROM feat WHERE channel = 'h')
+SELECT unit, step, regr_slope(rms, i::DOUBLE) OVER w AS slope, COUNT(*) OVER w AS n
+FROM r WINDOW w AS (PARTITION BY unit ORDER BY i ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
