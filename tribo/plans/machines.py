@@ -489,3 +489,24 @@ WITH f AS (
 x AS (SELECT reading_id, [{", ".join(_INPUTS)}] AS x FROM f WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _INPUTS)})
 SELECT reading_id, x || [{", ".join(f"x[{i + 1}] * x[{j + 1}]" for i in range(8) for j in range(i, 8))}] AS poly FROM x
 """
+
+INGEST_MACHINE_READINGS_SQL = f"""
+SELECT reading_id, machine_id, regexp_replace(product_id, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') AS product_id, {_GRADE} AS type,
+       air_temp_k, process_temp_k, rotational_speed_rpm, torque_nm, tool_wear_min, recorded_at, machine_failure
+FROM machine_readings
+WHERE air_temp_k IS NOT NULL AND NOT isnan(air_temp_k) AND process_temp_k IS NOT NULL AND NOT isnan(process_temp_k)
+  AND rotational_speed_rpm IS NOT NULL AND torque_nm IS NOT NULL AND NOT isnan(torque_nm) AND tool_wear_min IS NOT NULL
+"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+WITH f AS (
+  SELECT reading_id, {_GRADE} AS g, {_nan_free("air_temp_k")} AS air_temp_k, {_nan_free("process_temp_k")} AS process_temp_k,
+         rotational_speed_rpm::DOUBLE AS rotational_speed_rpm, {_nan_free("torque_nm")} AS torque_nm,
+         tool_wear_min::DOUBLE AS tool_wear_min
+  FROM machine_readings)
+SELECT reading_id,
+       [air_temp_k, process_temp_k, rotational_speed_rpm, torque_nm, tool_wear_min, torque_nm * rotational_speed_rpm * 2 * pi() / 60,
+        tool_wear_min * torque_nm, process_temp_k - air_temp_k, COALESCE(g = 'H', false)::DOUBLE, COALESCE(g = 'L', false)::DOUBLE,
+        COALESCE(g = 'M', false)::DOUBLE] AS features
+FROM f WHERE {" AND ".join(f"{c} IS NOT NULL" for c in SENSORS)}
+"""
