@@ -244,15 +244,31 @@ def ingest(df: DataFrame, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     Returns the three stored tables read back. Exact repeats are kept; the
     report counts rows in and out, trimmed cells and rows quarantined for a
     missing sensor (n_in = n_out + dropped_na).
+
+    The raw input is scanned once: every row is written with its quarantine
+    flag as the partition (``rows/quarantined=false`` is the clean table,
+    ``rows/quarantined=true`` the quarantine) and the number of cells that
+    trimming changed. The report is then an aggregate over two narrow
+    columns of the stored rows, not another pass over the raw table.
     """
-    good, bad = clean.clean_rows(df)
-    good.select(*READING_COLUMNS).write.mode("errorifexists").parquet(f"{out}/clean")
-    bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    clean.cleaning_report(df).write.mode("errorifexists").parquet(f"{out}/report")
+    strings = [c for c in clean.STRING_COLUMNS if c in df.columns]
+    stripped = sum((F.when(F.col(c).isNotNull() & (trim_ws(c) != F.col(c)), 1).otherwise(0) for c in strings), F.lit(0))
+    good, bad = clean.clean_rows(df.withColumn("_stripped", stripped.cast("int")))
+    good.withColumn("quarantined", F.lit(False)).unionByName(bad.withColumn("quarantined", F.lit(True))).write.mode(
+        "errorifexists"
+    ).partitionBy("quarantined").parquet(f"{out}/rows")
     spark = df.sparkSession
+    # Partition values come back as text; the cast keeps the filters on the partition column, so they prune folders.
+    rows = spark.read.parquet(f"{out}/rows").withColumn("quarantined", F.col("quarantined").cast("boolean"))
+    rows.agg(
+        F.count(F.lit(1)).alias("n_in"),
+        F.count_if(~F.col("quarantined")).alias("n_out"),
+        F.coalesce(F.sum("_stripped"), F.lit(0)).cast("long").alias("stripped_cells"),
+        F.count_if(F.col("quarantined")).alias("dropped_na"),
+    ).write.mode("errorifexists").parquet(f"{out}/report")
     return (
-        spark.read.parquet(f"{out}/clean"),
-        spark.read.parquet(f"{out}/quarantine"),
+        rows.filter(~F.col("quarantined")).select(*READING_COLUMNS),
+        rows.filter(F.col("quarantined")).select(*df.columns),
         spark.read.parquet(f"{out}/report"),
     )
 
