@@ -309,3 +309,9 @@ r AS (SELECT unit, step, rms, ROW_NUMBER() OVER (PARTITION BY unit ORDER BY step
 SELECT unit, step, regr_slope(rms, i::DOUBLE) OVER w AS slope, COUNT(*) OVER w AS n
 FROM r WINDOW w AS (PARTITION BY unit ORDER BY i ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
 """
+
+GROUP_FOLDS_SQL = _SNAPSHOT_ROWS + """,
+c AS (SELECT unit, COUNT(*) AS n FROM feat WHERE channel = 'h' GROUP BY unit),
+o AS (SELECT unit, ROW_NUMBER() OVER (ORDER BY n DESC, unit) - 1 AS i, COUNT(*) OVER () AS units FROM c)
+SELECT unit, (i % least(3, units))::INT AS fold FROM o
+"""
