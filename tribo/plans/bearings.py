@@ -315,3 +315,33 @@ c AS (SELECT unit, COUNT(*) AS n FROM feat WHERE channel = 'h' GROUP BY unit),
 o AS (SELECT unit, ROW_NUMBER() OVER (ORDER BY n DESC, unit) - 1 AS i, COUNT(*) OVER () AS units FROM c)
 SELECT unit, (i % least(3, units))::INT AS fold FROM o
 """
+
+_FILLED_TRAIN = (
+    f"WITH b AS ({BEARING_FEATURE_BUILD_SQL}),\nt AS (SELECT * FROM b WHERE split = 'train'),\n"
+    + "f AS (SELECT label::DOUBLE AS label, "
+    + ", ".join(f"COALESCE({c}, (SELECT MEDIAN({c}) FROM t)) AS {c}" for c in FEATURES)
+    + " FROM t)"
+)
+
+
+def _abs_corr(a: str, b: str) -> str:
+    """|r| as SQL, 0 for a constant column (DuckDB gives NaN there)."""
+    return f"CASE WHEN isnan(CORR({a}, {b})) THEN NULL ELSE abs(CORR({a}, {b})) END"
+
+
+# Kept features after correlation pruning, in SQL over the line tables (NULL |r| never exceeds the limit).
+SELECT_BY_CORRELATION_SQL = (
+    _FILLED_TRAIN
+    + ",\nr AS ("
+    + "\n  UNION ALL ".join(
+        f"SELECT {i} AS i, {j} AS j, {_abs_corr(a, b)} AS r, {_abs_corr(a, 'label')} AS ra, {_abs_corr(b, 'label')} AS rb FROM f"
+        for i, a in enumerate(FEATURES)
+        for j, b in enumerate(FEATURES)
+        if i < j
+    )
+    + "),\ndropped AS (SELECT DISTINCT CASE WHEN COALESCE(ra, 0) < COALESCE(rb, 0) THEN i ELSE j END AS k FROM r WHERE r > 0.95),\n"
+    + "names AS (SELECT * FROM (VALUES "
+    + ", ".join(f"('{c}', {i})" for i, c in enumerate(FEATURES))
+    + ") AS v(feature, idx))\n"
+    + "SELECT feature, ROW_NUMBER() OVER (ORDER BY idx)::INT AS ord FROM names WHERE idx NOT IN (SELECT k FROM dropped)\n"
+)
