@@ -345,3 +345,8 @@ SELECT_BY_CORRELATION_SQL = (
     + ") AS v(feature, idx))\n"
     + "SELECT feature, ROW_NUMBER() OVER (ORDER BY idx)::INT AS ord FROM names WHERE idx NOT IN (SELECT k FROM dropped)\n"
 )
+
+PIVOT_SERIES_SQL = _SNAPSHOT_ROWS + """,
+h AS (SELECT step, unit, rms FROM feat WHERE channel = 'h')
+SELECT * FROM (PIVOT h ON unit USING AVG(rms) GROUP BY step)
+"""
