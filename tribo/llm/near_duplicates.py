@@ -132,20 +132,25 @@ def agreement(signature: np.ndarray, others: np.ndarray) -> np.ndarray:
 def gather(members: list[tuple[str, bytes]]) -> tuple[list[tuple[str, str]], list[tuple[str, bytes]]]:
     """Join texts that may be similar to a few of them, the hubs: the edges, and the hubs.
 
-    A text is joined to each hub whose signature is alike, and becomes a hub
-    itself unless one is nearly the same. Distance obeys the triangle
-    inequality, so whatever is similar to a text that is nearly the same as a
-    hub is alike to that hub too, and no similar pair ends up unconnected.
+    A text is joined to the hubs whose signatures are alike, unless these are
+    connected already, and becomes a hub itself unless one is nearly the same.
+    Distance obeys the triangle inequality, so whatever is similar to a text
+    that is nearly the same as a hub is alike to that hub too, and no similar
+    pair ends up unconnected. There are fewer edges than texts.
     """
-    edges, hubs, known = [], [], np.zeros((16, PLACES), np.uint8)
+    edges, hubs, known, group = [], [], np.zeros((16, PLACES), np.uint8), np.zeros(16, int)
     for digest, signature in members:
         own = np.frombuffer(signature, np.uint8)
         share = agreement(own, known[: len(hubs)])
-        edges += [(digest, hubs[i][0]) for i in np.flatnonzero(share >= ALIKE)]
+        near = np.flatnonzero(share >= ALIKE)
+        joined, first = np.unique(group[near], return_index=True)
+        edges += [(digest, hubs[i][0]) for i in near[first]]
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
         if not (share >= SAME).any():
             if len(hubs) == len(known):
-                known = np.concatenate([known, np.zeros_like(known)])
-            known[len(hubs)] = own
+                known, group = np.concatenate([known, np.zeros_like(known)]), np.concatenate([group, np.zeros_like(group)])
+            known[len(hubs)], group[len(hubs)] = own, joined[0] if len(joined) else len(hubs) + 1
             hubs.append((digest, signature))
     return edges, hubs
 
