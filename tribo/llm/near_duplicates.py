@@ -221,14 +221,8 @@ def link(texts: dict[str, tuple[bytes, str]], rarity: dict[bytes, float]) -> lis
     return edges
 
 
-def classes(docs: DataFrame) -> DataFrame:
-    """Class of every document: doc_id, ``class_id``, the smallest doc_id of those connected by similar pairs.
-
-    Equal texts are in one class, also those shorter than a shingle. A null
-    text, or one of white space only, belongs to no other: its class is its own
-    doc_id. Repeated rows give repeated rows, a null doc_id gets the class of
-    its text, other columns are ignored.
-    """
+def text_classes(docs: DataFrame) -> DataFrame:
+    """The class of each distinct text that has a word: ``digest``, ``class_id``, and the digest of its first text."""
     rarity = word_rarity(docs)
     signed = stable(signatures(docs, rarity))
     groups = candidate_groups(signed)
@@ -266,10 +260,33 @@ def classes(docs: DataFrame) -> DataFrame:
         signed.join(linked, F.col("digest") == F.col("node"), "left")
         .select("digest", "doc_id", F.coalesce("root", "digest").alias("root"))
     )
-    heads = first.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    named = first.join(heads, "root").select("digest", "class_id")
+    heads = first.groupBy("root").agg(F.min(F.struct("doc_id", "digest")).alias("head"))
+    return first.join(heads, "root").select("digest", F.col("head.doc_id").alias("class_id"), F.col("head.digest").alias("first_digest"))
+
+
+def classes(docs: DataFrame) -> DataFrame:
+    """Class of every document: doc_id, ``class_id``, the smallest doc_id of those connected by similar pairs.
+
+    Equal texts are in one class, also those shorter than a shingle. A null
+    text, or one of white space only, belongs to no other: its class is its own
+    doc_id. Repeated rows give repeated rows, a null doc_id gets the class of
+    its text, other columns are ignored.
+    """
+    rows = docs.select("doc_id", F.md5("text").alias("digest"))
+    return rows.join(text_classes(docs), "digest", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+
+
+def deduplicate(docs: DataFrame) -> DataFrame:
+    """The documents without near-duplicates: of each class the one with the smallest doc_id stays, whole.
+
+    Documents without a word stay. Repeated rows count as copies of each other.
+    """
     rows = docs.select("doc_id", F.md5("text").alias("digest"))
-    return rows.join(named, "digest", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    named = stable(rows.join(text_classes(docs), "digest"))
+    surplus = named.where("NOT (doc_id <=> class_id AND digest = first_digest)").select("doc_id", "digest").distinct().toDF("surplus_id", "surplus_digest")
+    kept = docs.join(surplus, F.expr("doc_id <=> surplus_id AND md5(text) = surplus_digest"), "left_anti")
+    repeated = named.groupBy("doc_id", "digest").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

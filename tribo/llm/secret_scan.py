@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tribo.llm.texts import running_total
 from tribo.sources.tables import load
 
 # Pattern, the group whose length counts, and the least length of each known format.
@@ -33,13 +34,6 @@ RATIO, DIFFERENT = 0.5, 10
 NO_SPANS = "array<struct<start:int,order:int,kind:string,end:int,found:string>>"
 
 
-def running_total(lengths: Column) -> Column:
-    """Running sums of an array, in as many passes as its size has binary digits."""
-    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(lengths), F.lit(1)))).cast("int"))
-    earlier = lambda sums, i, k: F.coalesce(F.get(sums, i - F.pow(F.lit(2), k).cast("int")), F.lit(0))
-    return F.aggregate(passes, lengths, lambda sums, k: F.transform(sums, lambda x, i: x + earlier(sums, i, k)))
-
-
 def find_spans(docs: DataFrame, kind: str, pattern: str, group: int, least: int, order: int) -> DataFrame:
     """Add column ``kind``: (start, order, kind, end, found) of the matches whose ``group`` has ``least`` characters.
 

@@ -89,45 +89,47 @@ def mix(
     leaf = F.to_json(F.array(*[F.coalesce(v.cast("string"), F.lit("")) for v in values]))
     whole = docs.select(*columns, leaf.alias("mix_leaf"), (text_tokens() if tokens is None else tokens).alias("mix_tokens"))
     identity = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.crc32(F.coalesce("text", F.lit(""))))
-    slim = stable(whole.select("mix_leaf", "mix_tokens", identity.alias("id")))
+    slim = stable(whole.select("mix_leaf", "mix_tokens", identity.alias("mix_id")))
 
     supply = slim.groupBy("mix_leaf").agg(F.sum("mix_tokens").alias("supply"))
     path = F.from_json("mix_leaf", "array<string>")
     supply = stable(supply.select("mix_leaf", "supply", *[path[i].alias(level) for i, level in enumerate(LEVELS)]))
     everything = supply.agg(F.sum("supply")).first()[0] or 0
     budget = budgets(supply, LEVELS, F.lit(float(everything * share)), weights or {}, max_epochs)
+    passes = F.floor(F.col("budget") / F.col("supply") + 1e-9)
     plan = stable(
         budget.select(
             "mix_leaf",
-            F.floor(F.col("budget") / F.col("supply") + 1e-9).cast("int").alias("epochs"),
-            F.greatest(F.lit(0.0), F.col("budget") - F.col("supply") * F.floor(F.col("budget") / F.col("supply") + 1e-9)).alias("rest"),
+            passes.cast("int").alias("mix_full"),
+            F.greatest(F.lit(0.0), F.col("budget") - F.col("supply") * passes).alias("mix_rest"),
         )
     )
     few = supply.count() <= BROADCAST_LEAVES
     side = lambda leaves: F.broadcast(leaves) if few else leaves
-    order = lambda key: F.xxhash64(key, F.lit(seed), F.col("epochs"))
-    place = F.pmod(F.shiftrightunsigned("order", 20), F.lit(SLICES))
-
-    # The last, partial epoch: find the slice in which the rest of the budget ends, then the document in that slice.
-    dealt = slim.join(side(plan), "mix_leaf").withColumn("order", order("id")).withColumn("slice", place)
-    slices = dealt.groupBy("mix_leaf", "slice", "rest").agg(F.sum("mix_tokens").alias("tokens"))
-    before = F.sum("tokens").over(Window.partitionBy("mix_leaf").orderBy("slice")) - F.col("tokens")
-    last = slices.withColumn("before", before).where("before <= rest AND before + tokens > rest").select("mix_leaf", "slice", "before")
+    # The order of the last, partial epoch, and the slice of that order in which a document lies.
+    ordered = lambda rows: rows.withColumn("mix_order", F.xxhash64("mix_id", F.lit(seed), "mix_full")).withColumn(
+        "mix_place", F.pmod(F.shiftrightunsigned("mix_order", 20), F.lit(SLICES))
+    )
+
+    # Find the slice in which the rest of the budget ends, then the last document within that slice.
+    dealt = ordered(slim.join(side(plan), "mix_leaf"))
+    slices = dealt.groupBy("mix_leaf", "mix_place", "mix_rest").agg(F.sum("mix_tokens").alias("tokens"))
+    before = F.sum("tokens").over(Window.partitionBy("mix_leaf").orderBy("mix_place")) - F.col("tokens")
+    last = slices.withColumn("before", before).where("before <= mix_rest AND before + tokens > mix_rest")
     within = (
-        dealt.join(side(last), ["mix_leaf", "slice"])
-        .groupBy("mix_leaf", "slice", "before", "rest", "order")
+        dealt.join(side(last.select("mix_leaf", "mix_place", "before")), ["mix_leaf", "mix_place"])
+        .groupBy("mix_leaf", "mix_place", "before", "mix_rest", "mix_order")
         .agg(F.sum("mix_tokens").alias("tokens"))
-        .withColumn("upto", F.col("before") + F.sum("tokens").over(Window.partitionBy("mix_leaf").orderBy("order")))
+        .withColumn("upto", F.col("before") + F.sum("tokens").over(Window.partitionBy("mix_leaf").orderBy("mix_order")))
     )
-    ends = within.groupBy("mix_leaf", "slice").agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("order"))).alias("end"))
+    fits = F.when(F.col("upto") <= F.col("mix_rest"), F.col("mix_order"))
+    ends = within.groupBy("mix_leaf", F.col("mix_place").alias("mix_slice")).agg(F.max(fits).alias("mix_end"))
     plan = stable(plan.join(ends, "mix_leaf", "left"))
 
-    taken = whole.withColumn("mix_id", identity).join(side(plan), "mix_leaf").withColumn("mix_order", order("mix_id"))
-    mine = F.pmod(F.shiftrightunsigned("mix_order", 20), F.lit(SLICES))
-    begun = F.coalesce((mine < F.col("slice")) | ((mine == F.col("slice")) & (F.col("mix_order") <= F.col("end"))), F.lit(False))
-    passes = F.col("epochs") + begun.cast("int")
+    begun = "mix_place < mix_slice OR (mix_place = mix_slice AND mix_order <= mix_end)"
     return (
-        taken.withColumn("mix_passes", passes)
+        ordered(whole.withColumn("mix_id", identity).join(side(plan), "mix_leaf"))
+        .withColumn("mix_passes", F.col("mix_full") + F.expr(f"IF({begun}, 1, 0)"))
         .where("mix_passes > 0")
         .withColumn("mix_epoch", F.explode(F.sequence(F.lit(1), F.col("mix_passes"))))
         .select(*columns, "mix_leaf", "mix_epoch", "mix_tokens")

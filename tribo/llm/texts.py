@@ -1,11 +1,12 @@
-"""Running a Python function over the texts of a corpus, batch by batch."""
+"""Helpers for columns of texts: a Python function over them, batch by batch, and positions within them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ARROW = {
     "long": pa.int64(),
@@ -15,26 +16,35 @@ ARROW = {
     "string": pa.string(),
     "binary": pa.binary(),
     "array<long>": pa.list_(pa.int64()),
+    "array<string>": pa.list_(pa.string()),
 }
 
 
 def map_texts(
-    docs: DataFrame, columns: dict[str, str], apply: Callable[[str], tuple], keep: Iterable[str] = ("doc_id",)
+    docs: DataFrame, columns: dict[str, str], apply: Callable[..., tuple], keep: Iterable[str] = ("doc_id",), using: Iterable[str] = ()
 ) -> DataFrame:
     """One row per document: the columns in ``keep`` as they are, then those that ``apply`` makes of its text.
 
-    A null text is passed as an empty one. Columns that are neither kept nor
-    the text are not read.
+    ``apply`` gets the text, an empty one for null, and the values of the columns
+    in ``using``. No other columns are read.
     """
-    keep = list(keep)
+    keep, using = list(keep), list(using)
 
     def run(batches):
         for batch in batches:
-            rows = [apply(text or "") for text in batch.column("text").to_pylist()]
+            values = zip(*(batch.column(c).to_pylist() for c in ["text", *using]))
+            rows = [apply(text or "", *more) for text, *more in values]
             made = zip(*rows) if rows else [[] for _ in columns]
             arrays = [pa.array(values, ARROW[kind]) for values, kind in zip(made, columns.values())]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + arrays, [*keep, *columns])
 
     kept = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep]
     made = [f"{name} {kind}" for name, kind in columns.items()]
-    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, ", ".join(kept + made))
+    return docs.select(*dict.fromkeys([*keep, "text", *using])).mapInArrow(run, ", ".join(kept + made))
+
+
+def running_total(lengths: Column) -> Column:
+    """Running sums of an array, in as many passes as its size has binary digits."""
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(lengths), F.lit(1)))).cast("int"))
+    earlier = lambda sums, i, k: F.coalesce(F.get(sums, i - F.pow(F.lit(2), k).cast("int")), F.lit(0))
+    return F.aggregate(passes, lengths, lambda sums, k: F.transform(sums, lambda x, i: x + earlier(sums, i, k)))
