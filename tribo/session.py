@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -74,6 +75,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which a job keeps its checkpoint and outputs for one source, the same on every run."""
+    return f"{shared_root(spark)}/tribo-jobs/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def stable(df):
     """Materialise ``df`` once into the shared checkpoint folder and cut its lineage.
 
