@@ -106,12 +106,13 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame) -> LanguageModel:
-    """Learn from the text and ``lang`` of a bounded sample, spread evenly over the table by a hash of the text.
+    """Learn from the text and ``lang`` of a bounded sample, spread evenly over the table by a hash.
 
     Rows without a language, a text or a letter are ignored. Every pair is
     trained in a task of its own.
     """
-    known = docs.select("text", F.col("lang").alias("language")).where("text IS NOT NULL AND language IS NOT NULL")
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    known = docs.select("text", F.col("lang").alias("language"), draw.alias("draw")).where("text IS NOT NULL AND language IS NOT NULL")
     counts = {r["language"]: r["count"] for r in known.groupBy("language").count().orderBy(F.desc("count"), "language").limit(MAX_LANGUAGES).collect()}
     families = {language: FAMILY_OF.get(language, language) for language in counts}
     siblings = {f: sum(g == f for g in families.values()) for f in families.values()}
@@ -124,8 +125,7 @@ def fit(docs: DataFrame) -> LanguageModel:
         [(language, min(1.0, SAMPLE_DOCS / n), families[language], 1 / siblings[families[language]]) for language, n in counts.items()],
         "language string, share double, family string, family_share double",
     )
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = known.withColumn("draw", draw).join(F.broadcast(wanted), "language").where("draw < share")
+    sample = known.join(F.broadcast(wanted), "language").where("draw < share")
 
     def profiles(text: str) -> tuple[list[bytes]]:
         half = max(0, len(text) - SNIPPET) // 2

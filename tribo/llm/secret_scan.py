@@ -27,7 +27,7 @@ FORMATS = {
 RANDOM = "random"
 CANDIDATE = r"([A-Za-z0-9+/_=-]{20,})"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-# Documents whose strings the models are trained on.
+# About so many documents, spread evenly over the corpus by a hash, have strings that the models are trained on.
 SAMPLE_DOCS = 4_000
 # Log odds per character pair, and number of different characters, from which a string counts as random.
 RATIO, DIFFERENT = 0.5, 10
@@ -81,7 +81,9 @@ def train(docs: DataFrame) -> list[float]:
     identifiers and words of the same documents. Without any of those, all
     ratios are 0.
     """
-    sample = docs.select("text").where("text IS NOT NULL").orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCS)
+    share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < share * (1 << 30)
+    sample = docs.select("text").where(F.col("text").isNotNull() & drawn)
     labelled = known_formats(sample).select(F.flatten(F.array(*FORMATS))["found"].alias("random"), "text")
     words = F.regexp_extract_all("text", F.lit(r"([A-Za-z][A-Za-z0-9_-]{5,})"), F.lit(1))
     classes = {1: F.array_distinct("random"), 0: F.array_except(words, "random")}
