@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tribo.session import stable
+from tribo.session import lookup, stable
 
 
 def _n_partitions(df: DataFrame, partitions: int | None) -> int:
@@ -63,7 +63,7 @@ def number_rows(
     stats = ranged.groupBy("__nr_pid", *keys).agg(F.min("__nr_pos").alias("__nr_first"), F.count(F.lit(1)).alias("__nr_n"))
     earlier = Window.partitionBy(*keys).orderBy("__nr_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("__nr_offset", F.coalesce(F.sum("__nr_n").over(earlier), F.lit(0))).drop("__nr_n")
-    out = _null_safe_join(ranged, stats, ["__nr_pid", *keys])
+    out = _null_safe_join(ranged, lookup(stats), ["__nr_pid", *keys])
     return out.withColumn(name, (F.col("__nr_offset") + F.col("__nr_pos") - F.col("__nr_first") + F.lit(1)).cast("long")).drop(
         "__nr_pid", "__nr_pos", "__nr_first", "__nr_offset"
     )
@@ -166,7 +166,7 @@ def running_extreme(
     slices = local.groupBy("__nr_pid", *keys).agg(agg(value).alias("__nr_b"))
     earlier = Window.partitionBy(*keys).orderBy("__nr_pid").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("__nr_prev", agg("__nr_b").over(earlier)).drop("__nr_b")
-    out = _null_safe_join(local, slices, ["__nr_pid", *keys])
+    out = _null_safe_join(local, lookup(slices), ["__nr_pid", *keys])
     pick = F.greatest if largest else F.least
     return out.withColumn(name, pick(F.col(name), F.col("__nr_prev"))).drop("__nr_pid", "__nr_prev")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tribo.functions.columns import div_or_zero, half_up
 from tribo.functions.ordinal import running_sums
+from tribo.operators.stats import medians
 
 
 def _count(cond: Column) -> Column:
@@ -183,9 +184,10 @@ def confidence_profile(df: DataFrame, score: str, actual: str, threshold: float
     p = F.col(score)
     conf = F.greatest(p, 1.0 - p)
     right = (p >= threshold).cast("int") == F.col(actual)
+    middle = medians(df.select(conf.alias("conf")), ["conf"])["conf"]
     return df.agg(
         half_up(F.avg(conf), 3).alias("mean_conf"),
-        half_up(F.median(conf), 3).alias("median_conf"),
+        half_up(F.lit(middle), 3).alias("median_conf"),
         half_up(F.avg(F.when(conf >= 0.9, 1.0).otherwise(0.0)), 3).alias("share_high"),
         half_up(F.avg(F.when(right, conf)), 3).alias("mean_right"),
         half_up(F.avg(F.when(~right, conf)), 3).alias("mean_wrong"),

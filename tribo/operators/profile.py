@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tribo.functions.columns import half_up, nan_to_null
+from tribo.session import lookup
 
 
 def _stack(row_df: DataFrame, names: Sequence[str], fields: Sequence[str], key: str = "feature") -> DataFrame:
@@ -89,7 +90,7 @@ def group_distribution(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame
     )
     v = F.col("value")
     tails = (
-        long.join(fences, [by, "feature"])
+        long.join(lookup(fences), [by, "feature"])
         .groupBy(by, "feature")
         .agg(
             F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_lo"),
@@ -135,7 +136,7 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
     b = F.when(F.col("_max") == F.col("_min"), F.lit(0)).otherwise(
         F.least(F.floor((F.col("value") - F.col("_min")) / w).cast("int"), F.lit(bins - 1))
     )
-    counts = long.join(ranges, "feature").groupBy("feature", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = long.join(lookup(ranges), "feature").groupBy("feature", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = ranges.select("feature", "_min", "_max", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return (
         grid.join(counts, ["feature", "bin"], "left")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tribo.functions.ordinal import number_rows
+from tribo.session import lookup
 
 _MASK_53 = (1 << 53) - 1
 
@@ -53,7 +54,7 @@ def stratified_split(df: DataFrame, key: str, label: str, test: float = 0.2, see
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    r = right.withColumnRenamed(key, "_k")
+    r = lookup(right.withColumnRenamed(key, "_k"))
     return left.join(r, left[key].eqNullSafe(r["_k"])).drop("_k")
 
 
@@ -73,7 +74,7 @@ def chronological_split(
     """
     ranked = number_rows(df, list(by), [F.col(order)], "_pos")
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    out = ranked.join(sizes, list(by))
+    out = ranked.join(lookup(sizes), list(by))
     n_train = F.floor(F.col("_n") * F.lit(train))
     split = F.when(F.col("_pos") <= n_train, "train").otherwise("test")
     if validation is not None:
@@ -135,6 +136,14 @@ CLIP = {
 TWF_RANGE = (200.0, 240.0)
 TWF_PROB = 51.0 / 120.0
 RANDOM_FAILURE = 0.001
+# Failure type by flag. A reading with several flags has the type of the first.
+FAILURE_TYPES = {
+    "hdf": "Heat Dissipation Failure",
+    "pwf": "Power Failure",
+    "osf": "Overstrain Failure",
+    "twf": "Tool Wear Failure",
+    "rnf": "Random Failures",
+}
 
 
 def bootstrap_jitter(df: DataFrame, key: str, n: int | None = None, seed: int = 7) -> DataFrame:
@@ -170,6 +179,7 @@ def bootstrap_jitter(df: DataFrame, key: str, n: int | None = None, seed: int =
     rnf = (uniform(seed + 500, "draw") < RANDOM_FAILURE).cast("int")
     ruled = ruled.withColumns({"twf": twf, "rnf": rnf})
     failure = F.greatest("hdf", "pwf", "osf", "twf", "rnf")
+    kinds = F.coalesce(*[F.when(F.col(flag) == 1, name) for flag, name in FAILURE_TYPES.items()], F.lit("No Failure"))
     return ruled.withColumns(
-        {"machine_failure": F.coalesce(failure, F.lit(0)).cast("int"), key: F.col("draw")}
+        {"machine_failure": F.coalesce(failure, F.lit(0)).cast("int"), "failure_type": kinds, key: F.col("draw")}
     ).drop("draw", "target", "power_w", "overstrain", "temp_diff_k")

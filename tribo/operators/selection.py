@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tribo.operators.stats import medians
+
 VIF_BANDS = (("good", 5.0), ("caution", 10.0))
 COLLINEAR_TOL = 1e-10
 
@@ -100,8 +102,7 @@ def vif(df: DataFrame, cols: Sequence[str], min_rows: int = 10) -> DataFrame:
 
 def median_fill(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill NULLs with each column's median (0 when a column has no value)."""
-    med = df.agg(*[F.median(c).alias(c) for c in cols]).first()
-    return df.fillna({c: (float(med[c]) if med[c] is not None else 0.0) for c in cols})
+    return df.fillna(medians(df, cols))
 
 
 def correlation_drop_order(cols: Sequence[str], r: np.ndarray, r_label: np.ndarray, limit: float) -> list[str]:

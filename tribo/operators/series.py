@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tribo.functions.columns import half_up
 from tribo.functions.ordinal import number_rows
+from tribo.operators.stats import medians
 
 
 def assign_split(units: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -94,8 +95,7 @@ def interpolate_gaps(
         out = out.withColumn(c, filled).drop("_pv", "_pp", "_nv", "_np")
     out = out.drop("_pos")
     if fallback == "median":
-        medians = out.agg(*[F.median(c).alias(c) for c in cols]).first()
-        out = out.fillna({c: (float(medians[c]) if medians[c] is not None else 0.0) for c in cols})
+        out = out.fillna(medians(out, cols))
     else:
         out = out.fillna({c: 0.0 for c in cols})
     return out

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tribo.functions.columns import nan_to_null
 from tribo.functions.ordinal import number_rows
+from tribo.session import lookup
 
 
 def long_values(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -38,7 +39,7 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float]
     keys = list(keys)
     counts = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     ranked = number_rows(long.select(*keys, value), keys, [F.col(value)], "_rn")
-    joined = ranked.join(counts, keys)
+    joined = ranked.join(lookup(counts), keys)
     picks = []
     for i, p in enumerate(probs):
         h = (F.col("_n") - 1) * F.lit(float(p))
@@ -58,6 +59,12 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float]
     return kept.groupBy(*keys).agg(*aggs)
 
 
+def medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
+    """Exact median of each column, 0 for one without values."""
+    found = {r["feature"]: r["q0"] for r in exact_quantiles(long_values(df, cols), ["feature"], [0.5]).collect()}
+    return {c: found.get(c, 0.0) for c in cols}
+
+
 def fill_with_group_median(df: DataFrame, cols: Sequence[str], group: str) -> DataFrame:
     """NULL (or NaN) cells take the group's median, else the table's median, else 0."""
     cols = list(cols)

@@ -6,7 +6,6 @@ the folder holding the raw tables, and returns a DataFrame.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from tribo.session import run_dir
 from tribo.sources import snapshots
 from tribo.sources.tables import load
 
-log = logging.getLogger(__name__)
 
 VIBRATION = ["h_rms", "h_kurt", "h_skew", "h_crest", "v_rms", "v_kurt", "v_skew", "v_crest"]
 FEATURES = [*VIBRATION, "temp_mean", "energy", "health_idx", "rms_ratio"]
@@ -186,8 +184,7 @@ def bearing_feature_build(spark: SparkSession, root: str) -> DataFrame:
     selection.select_by_vif(stored, FEATURES, "label", train=train).write.mode("errorifexists").parquet(
         f"{out}/selected"
     )
-    for row in series.split_summary(stored).orderBy(F.col("split").asc_nulls_last()).collect():
-        log.info("%s", f"split={row['split'] or 'all'} units={row['units']} rows={row['rows']} degraded%={row['degraded_pct']}")
+    series.split_summary(stored).orderBy(F.col("split").asc_nulls_last()).show(truncate=False)
     return stored
 
 

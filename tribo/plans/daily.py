@@ -9,14 +9,16 @@ seven-day rollout is an array expression per plant, evaluated in the JVM.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tribo.operators import clean, sampling
-from tribo.session import run_dir
-from tribo.sources.tables import load
+from tribo.session import job_dir
+from tribo.sources.tables import load, table_path
 
 LAGS = 7
 HORIZON = 7
@@ -110,24 +112,36 @@ def forecast_recursive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish(fc: DataFrame, path: str) -> DataFrame:
-    """Overwrite the published forecast table (yyyy-MM-dd days, decimal(10,2) values) and read it back."""
+    """Replace the published forecast (yyyy-MM-dd days, decimal(10,2) values) and read it back.
+
+    The table at ``path`` keeps each publication as a version; the newest is the
+    published one, so readers never meet a half-written table.
+    """
     table = fc.select(
         "plant",
         F.date_format("day", "yyyy-MM-dd").alias("day"),
         "horizon",
         F.round("forecast", 2).cast("decimal(10,2)").alias("forecast"),
     )
-    table.write.mode("overwrite").parquet(path)
-    stored = fc.sparkSession.read.parquet(path)
+    version = time.time_ns()
+    table.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
+    stored = published(fc.sparkSession, path)
     written, expected = stored.count(), table.count()
     if written != expected:
         raise RuntimeError(f"published forecast has {written} rows, expected {expected}")
     return stored
 
 
+def published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest publication of the table at ``path``."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).drop("version")
+
+
 def daily_forecast_publish(spark: SparkSession, root: str) -> DataFrame:
     """Forecast each plant's power a week ahead and publish the forecast table."""
-    return publish(forecast(daily(spark, root)), f"{run_dir(spark, 'daily_forecast')}/forecast")
+    return publish(forecast(daily(spark, root)), f"{job_dir(spark, 'daily_forecast', table_path(root, 'daily_plant'))}/forecast")
 
 
 # Results of the split and the sigma filter, in SQL over the raw table.

@@ -19,6 +19,8 @@ from tribo.functions.columns import half_up
 from tribo.operators import clean, metrics
 from tribo.operators.neighbours import knn, l2_normalise
 from tribo.operators.signal import vibration_features as derive_vibration
+from tribo.operators.stats import medians
+from tribo.session import run_dir
 from tribo.sources.tables import load
 
 TRAIN_CUTOFF = "2024-05-01"
@@ -169,8 +171,13 @@ def guarded(df: DataFrame) -> DataFrame:
 
 
 def guarded_diagnosis_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Rule-checked diagnosis of every request; the gate runs before any other step."""
-    return guarded(requests(spark, root)).drop("violations")
+    """Rule-checked diagnosis of every request; the gate runs before any other step.
+
+    The stored table also holds each request's list of range violations.
+    """
+    path = f"{run_dir(spark, 'guarded_diagnosis')}/diagnoses"
+    guarded(requests(spark, root)).write.parquet(path)
+    return spark.read.parquet(path).drop("violations")
 
 
 def risk_bands(spark: SparkSession, root: str) -> DataFrame:
@@ -286,8 +293,7 @@ def case_index(df: DataFrame, cols=CASE_FEATURES) -> tuple[DataFrame, dict]:
     Medians, minima and maxima are whole-table aggregates collected as a few
     numbers; the vectors are array expressions on each row.
     """
-    medians = df.agg(*[F.median(c).alias(c) for c in cols]).first()
-    filled = df.fillna({c: float(medians[c]) if medians[c] is not None else 0.0 for c in cols})
+    filled = df.fillna(medians(df, cols))
     bounds = clean.fit_minmax(filled, cols)
     return scaled_vectors(filled, bounds, cols), bounds
 
@@ -350,7 +356,8 @@ def evidence_context(spark: SparkSession, root: str, top_cases: int = 3) -> Data
 
     sensors = F.concat_ws(", ", *[F.concat(F.lit(f"{c}="), num(c)) for c in CASE_FEATURES])
     status, _ = verdict()
-    cases = F.slice(F.coalesce(F.col("cases"), F.array().cast("array<struct<unit:string,rul:double,similarity:double>>")), 1, top_cases)
+    by_similarity = F.transform("cases", lambda c: F.struct(c["similarity"], c["rul"], c["unit"]))
+    cases = F.slice(F.coalesce(F.sort_array(by_similarity, asc=False), F.array()), 1, top_cases)
     case_lines = F.transform(
         cases,
         lambda c: F.concat(

@@ -10,10 +10,10 @@ Metrics on scored rows reuse :mod:`tribo.operators.metrics`.
 
 from __future__ import annotations
 
-import logging
-
+import random
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -24,7 +24,7 @@ from pyspark.ml.classification import (
     NaiveBayes,
     RandomForestClassifier,
 )
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
@@ -37,9 +37,7 @@ from tribo.operators import clean, metrics, sampling, series
 from tribo.operators.clean import DERIVED, GRADES, SENSORS
 from tribo.plans import bearings, diagnosis, machines, runs
 from tribo.plans.trials import active_models
-from tribo.session import shared_root
-
-log = logging.getLogger(__name__)
+from tribo.session import lookup, run_dir, shared_root, stable
 
 FEATURES = [*SENSORS, *DERIVED, *[f"type_{g}" for g in GRADES]]
 LABEL = "machine_failure"
@@ -50,14 +48,19 @@ SEED = 42
 # ---------------------------------------------------------------- data
 
 
+def model_inputs(rows: DataFrame) -> DataFrame:
+    """The eleven model features and the label of clean readings.
+
+    The grade columns are those of the model, whatever grades the rows have, so
+    a reading scores the same alone and among others.
+    """
+    feats = clean.one_hot(clean.machine_features(rows), GRADES)
+    return feats.withColumns({c: F.col(c).cast("double") for c in [*FEATURES, LABEL]})
+
+
 def failure_table(spark: SparkSession, root: str) -> DataFrame:
-    """Clean distinct readings with the eleven model features, the label and a train/test split."""
-    raw = machines.readings(spark, root)
-    rows = machines.complete_readings(raw)
-    cats = clean.fit_categories(rows.filter(machines.is_training()))
-    feats = clean.one_hot(clean.machine_features(rows), cats)
-    feats = feats.withColumns({f"type_{g}": F.lit(0) for g in GRADES if g not in cats})
-    feats = feats.withColumns({c: F.col(c).cast("double") for c in FEATURES}).withColumn(LABEL, F.col(LABEL).cast("double"))
+    """Clean distinct readings with model features, the label and a train/test split."""
+    feats = model_inputs(machines.complete_readings(machines.readings(spark, root)))
     split = sampling.stratified_split(feats.select("reading_id", LABEL), "reading_id", LABEL, 0.2, SEED)
     return feats.join(split.select("reading_id", "split"), "reading_id")
 
@@ -114,9 +117,16 @@ def logistic(C: float = 1.0, n: int = 1, l1: bool = False) -> LogisticRegression
     )
 
 
-def forest(trees: int = 300, min_leaf: int = 2) -> RandomForestClassifier:
+def forest(trees: int = 300, min_leaf: int = 2, depth: int = 12) -> RandomForestClassifier:
+    """Random forest. Its trees are to stop at the leaf size; the depth only bounds the size of the model."""
     return RandomForestClassifier(
-        featuresCol="features", labelCol=LABEL, weightCol="weight", numTrees=trees, minInstancesPerNode=min_leaf, seed=SEED
+        featuresCol="features",
+        labelCol=LABEL,
+        weightCol="weight",
+        numTrees=trees,
+        minInstancesPerNode=min_leaf,
+        maxDepth=depth,
+        seed=SEED,
     )
 
 
@@ -248,32 +258,41 @@ def cross_validate(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return per_fold.unionByName(summary).unionByName(spread).unionByName(evaluate(pooled, "pooled_out_of_fold"))
 
 
-def tune_hyperparameters(spark: SparkSession, root: str) -> DataFrame:
-    """Grid search of forest depth and size on F1 with stratified folds; every trial and the refit best."""
+# Evaluators of the metrics that tuning can select on. F1 and recall are those of the failures.
+TUNING = {
+    "f1": lambda: MulticlassClassificationEvaluator(labelCol=LABEL, metricName="fMeasureByLabel", metricLabel=1.0),
+    "recall": lambda: MulticlassClassificationEvaluator(labelCol=LABEL, metricName="recallByLabel", metricLabel=1.0),
+    "rmse": lambda: RegressionEvaluator(labelCol=LABEL, predictionCol="score", metricName="rmse"),
+}
+
+
+def trial_settings(search: str, trials: int = 6, seed: int = SEED) -> list[tuple[int, int]]:
+    """Depth and number of trees of each trial: the grid, or random draws within its range."""
+    if search == "grid":
+        return [(depth, trees) for depth in (4, 8) for trees in (20, 50)]
+    draw = random.Random(seed)
+    return [(draw.randint(3, 10), draw.randint(10, 60)) for _ in range(trials)]
+
+
+def tune_hyperparameters(spark: SparkSession, root: str, metric: str = "f1", search: str = "random") -> DataFrame:
+    """Tune the forest's depth and size on ``metric`` with stratified folds; every trial, and the refitted best on the test rows."""
     table = failure_table(spark, root)
     train = with_balanced_weight(table.filter(F.col("split") == "train"))
     folds = sampling.stratified_folds(train.select("reading_id", LABEL), "reading_id", LABEL, 3, SEED)
-    train = train.join(folds.select("reading_id", "fold"), "reading_id").withColumn("fold", F.col("fold").cast("int"))
-    est = forest(50, 2)
-    grid = ParamGridBuilder().addGrid(est.maxDepth, [4, 8]).addGrid(est.numTrees, [20, 50]).build()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol=LABEL, metricName="areaUnderPR")
-    cv = CrossValidator(
-        estimator=pipeline(est, scale=False),
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        foldCol="fold",
-        seed=SEED,
-        parallelism=int(spark.conf.get("tribo.fit.parallelism", "4")),
-    )
-    fitted = cv.fit(train)
-    trials = [
-        (i, int(p[est.maxDepth]), int(p[est.numTrees]), float(m)) for i, (p, m) in enumerate(zip(grid, fitted.avgMetrics))
-    ]
-    best = max(range(len(trials)), key=lambda i: (trials[i][3], -i))
-    test = table.filter(F.col("split") == "test")
-    best_eval = evaluate(probability(fitted.bestModel.transform(test)), "best").first()
-    rows = [(i, d, n, m, i == best, best_eval["f1"] if i == best else None) for i, d, n, m in trials]
-    return spark.createDataFrame(rows, "trial int, max_depth int, num_trees int, cv_metric double, best boolean, test_f1 double")
+    train = stable(train.join(folds.select("reading_id", "fold"), "reading_id"))
+    measure = lambda model, rows: TUNING[metric]().evaluate(probability(model.transform(rows)))
+    fit = lambda rows, depth, trees: pipeline(forest(trees, depth=depth), scale=False).fit(rows)
+
+    def trial(depth: int, trees: int) -> float:
+        parts = [(train.filter(F.col("fold") != f), train.filter(F.col("fold") == f)) for f in range(3)]
+        return sum(measure(fit(seen, depth, trees), held_out) for seen, held_out in parts) / len(parts)
+
+    settings = trial_settings(search)
+    found = concurrently(spark, [lambda s=s: trial(*s) for s in settings])
+    best = (min if metric == "rmse" else max)(range(len(found)), key=found.__getitem__)
+    tested = measure(fit(train, *settings[best]), table.filter(F.col("split") == "test"))
+    rows = [(i, *s, metric, float(m), i == best, float(tested) if i == best else None) for i, (s, m) in enumerate(zip(settings, found))]
+    return spark.createDataFrame(rows, "trial int, max_depth int, num_trees int, metric string, cv_value double, best boolean, test_value double")
 
 
 def learning_curve(spark: SparkSession, root: str, fractions=(0.10, 0.25, 0.50, 0.75, 1.0)) -> DataFrame:
@@ -448,33 +467,40 @@ def register_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_bundle(spark: SparkSession, name: str = "failure"):
-    registry = spark.read.parquet(f"{registry_root(spark)}/registry")
+    """The active model of a name and its threshold, or None if none is registered."""
+    try:
+        registry = spark.read.parquet(f"{registry_root(spark)}/registry")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
     row = active_models(registry.select("name", "version", "trained_at")).filter(F.col("name") == name).first()
+    if row is None:
+        return None
     entry = registry.filter((F.col("name") == name) & (F.col("version") == row["version"])).first()
     return PipelineModel.load(entry["path"]), float(entry["threshold"])
 
 
 def machine_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Clean uploaded readings, score them with the active failure model, report confusion counts."""
-    try:
-        model, threshold = active_bundle(spark)
-    except Exception:
+    """Score uploaded readings with the active failure model; store the cleaning report and confusion counts beside them."""
+    bundle = active_bundle(spark)
+    if bundle is None:
         failure_model_training(spark, root)
-        model, threshold = active_bundle(spark)
+        bundle = active_bundle(spark)
+    model, threshold = bundle
+    out = run_dir(spark, "machine_batch_scoring")
     raw = machines.readings(spark, root)
-    report = clean.cleaning_report(raw).first()
-    log.info("%s", f"rows in={report['n_in']} out={report['n_out']} stripped={report['stripped_cells']} dropped_na={report['dropped_na']}")
-    table = failure_table(spark, root).drop("split")
-    scored = probability(model.transform(table))
-    out = scored.select(
+    clean.cleaning_report(raw).write.parquet(f"{out}/cleaning_report")
+    scored = probability(model.transform(model_inputs(machines.complete_readings(raw))))
+    scored.select(
         "reading_id",
         half_up(F.col("score"), 4).alias("pred_proba"),
         (F.col("score") >= threshold).cast("int").alias("pred_label"),
         F.col(LABEL).cast("int").alias("actual"),
-    ).withColumn("match", F.col("pred_label") == F.col("actual"))
-    counts = metrics.confusion_counts(out.withColumn("_s", F.col("pred_label").cast("double")), "_s", "actual", 0.5).first()
-    log.info("%s", f"tp={counts['tp']} fp={counts['fp']} fn={counts['fn']} tn={counts['tn']}")
-    return out
+    ).withColumn("match", F.col("pred_label") == F.col("actual")).write.parquet(f"{out}/predictions")
+    stored = spark.read.parquet(f"{out}/predictions")
+    metrics.confusion_counts(stored, "pred_label", "actual", 0.5).write.parquet(f"{out}/confusion")
+    return stored
 
 
 # ---------------------------------------------------------------- bearing models
@@ -501,55 +527,45 @@ def degradation_model_training(spark: SparkSession, root: str) -> DataFrame:
         fitted = CrossValidator(estimator=pipeline(est, cols), estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold").fit(train).bestModel
     else:
         fitted = pipeline(est, cols).fit(train)
-    test = filled.filter(F.col("split") != "train")
+    test = filled.filter(F.col("split") == "test")
     scored = probability(fitted.transform(test))
     return evaluate(scored, "degradation_logistic", label="label")
 
 
-def life_windows(spark: SparkSession, root: str, window: int = 30) -> DataFrame:
-    """Last step of each lookback window as a regression row: features of step i-1, target RUL of step i."""
+LIFE_INPUTS = ["h_rms", "h_kurt", "v_rms", "v_kurt", "temp_mean"]
+
+
+def life_windows(spark: SparkSession, root: str, steps: int = 30) -> DataFrame:
+    """Lookback windows as regression rows: the features of the last ``steps`` steps, oldest first, and the next step's RUL."""
     seq = bearings.lookback_sequences(spark, root)
     split = bearing_table(spark, root).select("unit", "split").distinct()
-    cols = ["h_rms", "h_kurt", "v_rms", "v_kurt", "temp_mean"]
-    last = F.element_at("inputs", -1)
-    return seq.join(split, "unit").select(
-        "unit", "split", *[F.coalesce(last[i], F.lit(0.0)).alias(c) for i, c in enumerate(cols)], F.col("target").cast("double").alias("rul")
-    )
+    inputs = F.flatten(F.slice("inputs", -steps, steps))
+    filled = F.transform(inputs, lambda x: F.coalesce(x, F.lit(0.0)))
+    return seq.join(lookup(split), "unit").select("unit", "split", array_to_vector(filled).alias("features"), F.col("target").cast("double").alias("rul"))
+
+
+def life_forest(trees: int = 200) -> RandomForestRegressor:
+    return RandomForestRegressor(featuresCol="features", labelCol="rul", numTrees=trees, featureSubsetStrategy="onethird", seed=SEED)
 
 
 def rul_model_training(spark: SparkSession, root: str) -> DataFrame:
-    """Forest regressor of remaining life on lookback windows; RMSE on the test units."""
-    rows = life_windows(spark, root)
-    cols = ["h_rms", "h_kurt", "v_rms", "v_kurt", "temp_mean"]
-    model = pipeline(RandomForestRegressor(featuresCol="features", labelCol="rul", numTrees=200, featureSubsetStrategy="all", seed=SEED), cols, scale=False).fit(rows.filter(F.col("split") == "train"))
-    pred = model.transform(rows.filter(F.col("split") != "train"))
+    """Forest regressor of remaining life on all steps of the lookback windows; RMSE on the test units."""
+    rows = stable(life_windows(spark, root))
+    model = life_forest(100).fit(rows.filter(F.col("split") == "train"))
+    pred = model.transform(rows.filter(F.col("split") == "test"))
     return metrics.regression_metrics(pred, "prediction", "rul", 0.0).withColumn("model", F.lit("rul_forest"))
 
 
 def fit_life_regressor(spark: SparkSession, root: str) -> DataFrame:
-    """Forest RUL regressor with out-of-fold RMSE by unit-grouped fold, then refit on all train units."""
-    rows = life_windows(spark, root).filter(F.col("split") == "train")
-    cols = ["h_rms", "h_kurt", "v_rms", "v_kurt", "temp_mean"]
-    folds = series.group_folds(rows, 3)
-    data = rows.join(folds, "unit")
-    def regressor():
-        return pipeline(
-            RandomForestRegressor(featuresCol="features", labelCol="rul", numTrees=200, featureSubsetStrategy="all", seed=SEED),
-            cols,
-            scale=False,
-        )
-
-    out = None
+    """Forest on the last step of each window: out-of-fold RMSE by unit-grouped fold, then refitted on all train units."""
+    rows = life_windows(spark, root, 1).filter(F.col("split") == "train")
+    data = stable(rows.join(lookup(series.group_folds(rows, 3)), "unit"))
+    rate = lambda model, part, name: metrics.regression_metrics(model.transform(part), "prediction", "rul", 0.0).withColumn("fold", F.lit(name))
     k = data.select("fold").distinct().count()
-    # Out-of-fold error needs at least two folds (two train units).
-    for f in range(k if k >= 2 else 0):
-        model = regressor().fit(data.filter(F.col("fold") != f))
-        pred = model.transform(data.filter(F.col("fold") == f))
-        res = metrics.regression_metrics(pred, "prediction", "rul", 0.0).withColumn("fold", F.lit(str(f)))
-        out = res if out is None else out.unionByName(res)
-    refit = regressor().fit(data)
-    res = metrics.regression_metrics(refit.transform(data), "prediction", "rul", 0.0).withColumn("fold", F.lit("refit_in_sample"))
-    return res if out is None else out.unionByName(res)
+    found = []
+    for f in range(k if k >= 2 else 0):  # an out-of-fold error takes at least two units
+        found.append(rate(life_forest().fit(data.filter(F.col("fold") != f)), data.filter(F.col("fold") == f), str(f)))
+    return union_all([*found, rate(life_forest().fit(data), data, "refit_in_sample")])
 
 
 def fit_sequence_model(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC timestamps, adaptive execution (partition
 # coalescing and skew-join splitting at run time) and Arrow for pandas batches.
@@ -90,3 +91,13 @@ def stable(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Tables of up to so many rows are sent to every task for a join; the rest are joined by shuffling.
+LOOKUP_ROWS = 100_000
+
+
+def lookup(df):
+    """``df``, stored and counted, as a side to join: broadcast if it is small enough, so that the other side need not move."""
+    stored = stable(df)
+    return F.broadcast(stored) if stored.count() <= LOOKUP_ROWS else stored
