@@ -101,7 +101,7 @@ def mix(
         budget.select(
             "mix_leaf",
             passes.cast("int").alias("mix_full"),
-            F.greatest(F.lit(0.0), F.col("budget") - F.col("supply") * passes).alias("mix_rest"),
+            (F.greatest(F.lit(0.0), F.col("budget") - F.col("supply") * passes) + 1e-6).alias("mix_rest"),
         )
     )
     few = supply.count() <= BROADCAST_LEAVES
