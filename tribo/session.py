@@ -93,6 +93,17 @@ def stable(df):
     return df.checkpoint(eager=True)
 
 
+def written(df, job: str):
+    """``df`` as a table written to a new shared folder and read back.
+
+    Like ``stable``, but Spark then also knows its real size. That matters in
+    loops, where estimates of estimates grow beyond all bounds.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Tables of up to so many rows are sent to every task for a join; the rest are joined by shuffling.
 LOOKUP_ROWS = 100_000
 
