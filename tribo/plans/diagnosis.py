@@ -201,7 +201,12 @@ def risk_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_status(spark: SparkSession, root: str) -> DataFrame:
     """Per unit: degraded count and rate, mean probability and RUL, alert level."""
-    per_unit = requests(spark, root).groupBy("unit").agg(
+    return unit_status(requests(spark, root))
+
+
+def unit_status(df: DataFrame) -> DataFrame:
+    """The fleet status of requests, from a table or a stream."""
+    per_unit = df.groupBy("unit").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(degraded()).alias("degraded"),
         F.avg("ml_prob").alias("mean_prob"),

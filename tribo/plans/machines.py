@@ -16,7 +16,7 @@ from tribo.functions.columns import nan_to_null, trim_ws
 from tribo.functions.ordinal import number_rows
 from tribo.operators import clean, profile, sampling
 from tribo.operators.clean import DERIVED, SENSORS
-from tribo.session import run_dir
+from tribo.session import run_dir, stable
 from tribo.sources.tables import load
 
 log = logging.getLogger(__name__)
@@ -145,6 +145,48 @@ def fit_training_scaler(df: DataFrame) -> dict[str, tuple[float, float]]:
     return clean.fit_standard(ok, SENSORS)
 
 
+def sensor_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per week and sensor, the largest gap between the distributions of the week and of the training readings.
+
+    Readings are reduced to a count per distinct sensor value first, so what is
+    sorted grows with the resolution of the sensors, not with the readings.
+    """
+    df = clean.sensors_to_null(distinct_readings(readings(spark, root)))
+    week = F.when(~is_training(), F.to_date(F.date_trunc("week", "recorded_at")))
+    cells = F.array(*[F.struct(F.lit(c).alias("sensor"), F.col(c).cast("double").alias("x")) for c in SENSORS])
+    counts = stable(df.select(week.alias("week"), F.inline(cells)).groupBy("week", "sensor", "x").agg(F.count("*").alias("n")))
+    later = counts.where("week IS NOT NULL")
+    weeks = later.groupBy("week", "sensor").agg(
+        F.sum("n").alias("readings"), (F.coalesce(F.sum(F.when(F.col("x").isNull(), F.col("n"))), F.lit(0)) / F.sum("n")).alias("missing")
+    )
+    trained = counts.where("week IS NULL AND x IS NOT NULL").select("sensor", "x", F.col("n").alias("trained"))
+    both = trained.join(weeks.select("week", "sensor"), "sensor").withColumn("n", F.lit(0)).unionByName(
+        later.where("x IS NOT NULL").withColumn("trained", F.lit(0))
+    )
+    points = both.groupBy("week", "sensor", "x").agg(F.sum("n").alias("n"), F.sum("trained").alias("trained"))
+    group = Window.partitionBy("week", "sensor")
+    share = lambda c: F.try_divide(F.sum(c).over(group.orderBy("x")), F.sum(c).over(group))
+    gaps = points.withColumn("gap", F.abs(share("n") - share("trained"))).groupBy("week", "sensor").agg(F.max("gap").alias("drift"))
+    return weeks.join(gaps, ["week", "sensor"], "left").select("week", "sensor", "readings", "missing", "drift")
+
+
+# The same gaps in SQL, comparing the shares at every value of either side.
+SENSOR_DRIFT_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (reading_id) * FROM machine_readings),
+l AS ({" UNION ALL ".join(f"SELECT '{c}' AS sensor, recorded_at, CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS x FROM d" for c in SENSORS)}),
+t AS (SELECT sensor, x, COUNT(*) AS c FROM l WHERE recorded_at < TIMESTAMPTZ '2024-05-01 00:00:00+00' AND x IS NOT NULL GROUP BY ALL),
+w AS (SELECT sensor, date_trunc('week', recorded_at)::DATE AS week, x, COUNT(*) AS c FROM l
+      WHERE recorded_at >= TIMESTAMPTZ '2024-05-01 00:00:00+00' GROUP BY ALL),
+g AS (SELECT sensor, week, SUM(c)::BIGINT AS readings, COALESCE(SUM(c) FILTER (WHERE x IS NULL), 0) / SUM(c) AS missing FROM w GROUP BY ALL),
+p AS (SELECT g.sensor, g.week, t.x FROM g JOIN t USING (sensor) UNION SELECT sensor, week, x FROM w WHERE x IS NOT NULL),
+s AS (SELECT p.sensor, p.week,
+             (SELECT SUM(c) FILTER (WHERE t.x <= p.x) / SUM(c) FROM t WHERE t.sensor = p.sensor) AS a,
+             (SELECT SUM(c) FILTER (WHERE w.x <= p.x) / SUM(c) FROM w WHERE w.sensor = p.sensor AND w.week = p.week AND w.x IS NOT NULL) AS b
+      FROM p)
+SELECT week, sensor, readings, missing, (SELECT MAX(abs(a - b)) FROM s WHERE s.sensor = g.sensor AND s.week = g.week) AS drift FROM g
+"""
+
+
 def standard_scale(spark: SparkSession, root: str) -> DataFrame:
     """Sensors standardised with training mean and population std."""
     df = clean.sensors_to_null(readings(spark, root))
