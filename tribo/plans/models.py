@@ -38,6 +38,7 @@ from tribo.operators.clean import DERIVED, GRADES, SENSORS
 from tribo.plans import bearings, diagnosis, machines, runs
 from tribo.plans.trials import active_models
 from tribo.session import lookup, run_dir, shared_root, stable
+from tribo.sources.tables import load
 
 FEATURES = [*SENSORS, *DERIVED, *[f"type_{g}" for g in GRADES]]
 LABEL = "machine_failure"
@@ -538,7 +539,7 @@ LIFE_INPUTS = ["h_rms", "h_kurt", "v_rms", "v_kurt", "temp_mean"]
 def life_windows(spark: SparkSession, root: str, steps: int = 30) -> DataFrame:
     """Lookback windows as regression rows: the features of the last ``steps`` steps, oldest first, and the next step's RUL."""
     seq = bearings.lookback_sequences(spark, root)
-    split = bearing_table(spark, root).select("unit", "split").distinct()
+    split = load(spark, root, "unit_manifest")
     inputs = F.flatten(F.slice("inputs", -steps, steps))
     filled = F.transform(inputs, lambda x: F.coalesce(x, F.lit(0.0)))
     return seq.join(lookup(split), "unit").select("unit", "split", array_to_vector(filled).alias("features"), F.col("target").cast("double").alias("rul"))
