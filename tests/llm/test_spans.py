@@ -83,3 +83,28 @@ def test_terms_that_reveal_a_person_are_masked(spark):
     assert disclosure.sanitise(docs.limit(0)).count() == disclosure.find_personal_data(docs.limit(0)).count() == 0
     found = {r.doc_id: r for r in disclosure.find_personal_data(docs).collect()}
     assert found[0].based == ["email:30:39"] and found[0].revealing == ["term:14:26"]
+
+
+def people(n: int) -> list[str]:
+    """Texts of which the first n name a person beside an address."""
+    other, colour = "alpha beta gamma delta zeta theta".split(), "red green blue white".split()
+    texts = [f"{other[i % 6]} {colour[i % 4]} ask Quillfeather at jo@ex.org today" for i in range(n)]
+    return texts + [f"{other[i % 6]} {colour[i % 4]} ask about it today at noon, number {'x' * i}" for i in range(60)]
+
+
+def masked(spark, texts: list[str]) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in disclosure.sanitise(docs).orderBy("doc_id").collect()]
+
+
+def test_revealing_terms_are_masked_in_the_whole_text(spark):
+    far = "\n\n" + "about it at noon " * 10
+    texts = [f"ask Quillfeather at jo@ex.org today{far}Quillfeather", f"Quillfeather{far}\njo@ex.org", f"Quillfeather{far}"]
+    found = masked(spark, [*texts, *people(12)])
+    assert found[:3] == [f"ask [TERM] at [EMAIL] today{far}[TERM]", f"[TERM]{far}\n[EMAIL]", texts[2]]
+
+
+def test_a_name_above_the_address_is_masked(spark):
+    texts = people(12)
+    signed = [t.replace(" at jo@", "\njo@") for t in texts]
+    assert not any("Quillfeather" in t for t in masked(spark, signed))

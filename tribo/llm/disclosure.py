@@ -5,7 +5,7 @@ They are the protected entities. A term that keeps appearing next to one of them
 and hardly anywhere else reveals it even when the entity itself is masked. How
 much it reveals is estimated from the whole corpus, as the share of the entity's
 information that the term carries; terms above one threshold are generalised,
-those above a higher one are removed.
+those above a higher one are removed, wherever they stand in a text with the entity.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tribo.llm.texts import map_texts
-from tribo.session import stable
+from tribo.session import lookup, stable
 from tribo.sources.tables import load
 
 KINDS = ("email", "ip", "card", "phone")
@@ -32,14 +32,15 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
 
-# Terms up to so many characters before and after an entity are looked at, within its line.
+# Whether a term reveals an entity is estimated from where it stands up to so many characters before or after it,
+# on other lines too: in a signature the name is above the address.
 CONTEXT = 60
 # Different contexts in which a term must accompany an entity. Copies of one passage count once, and terms
 # that mostly occur in copies are left alone.
 SUPPORT = 3
 # Shares of an entity's information from which a term is generalised, and from which it is removed.
 GENERALISE, REMOVE = 0.7, 0.95
-# Up to so many terms, or texts with such terms, are sent to every task; more are joined by shuffling.
+# Up to so many terms are sent to every task; more are joined by shuffling.
 BROADCAST_ROWS = 100_000
 
 
@@ -70,20 +71,28 @@ def personal_data(text: str) -> list[tuple[str, int, int]]:
     return found + [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(digits(m)) <= 15]
 
 
-def _neighbours(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, str, str, int, int]]:
-    """Entity, context, term, start and end of the terms next to each span, other personal data excepted."""
+def _covered(text: str, spans: list[tuple[str, int, int]]) -> bytearray:
+    """One for each character within a span, zero for the others."""
+    covered = bytearray(len(text))
+    for _, start, end in spans:
+        covered[start:end] = b"\1" * (end - start)
+    return covered
+
+
+def _neighbours(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, str, str | None]]:
+    """Entity, context and term of the terms near each span, other personal data excepted. Without any, the term is null."""
+    covered = _covered(text, spans)
     for kind, start, end in spans:
         entity = f"{kind}:{xxhash.xxh3_128_hexdigest(text[start:end].lower())}"
-        first = max(text.rfind("\n", 0, start) + 1, start - CONTEXT)
-        last = min(text.find("\n", end) % (len(text) + 1), end + CONTEXT)
-        words = [m for m in WORD.finditer(text, first, last) if not any(a < m.end() and m.start() < b for _, a, b in spans)]
-        context = xxhash.xxh3_64_hexdigest(" ".join(sorted({m.group().lower() for m in words})))
-        for m in words:
-            yield entity, context, m.group().lower(), *m.span()
+        near = WORD.finditer(text, max(0, start - CONTEXT), end + CONTEXT)
+        terms = sorted({m.group().lower() for m in near if covered.find(1, *m.span()) < 0})
+        context = xxhash.xxh3_64_hexdigest(" ".join(terms))
+        for term in terms or [None]:
+            yield entity, context, term
 
 
 def mentions(docs: DataFrame) -> DataFrame:
-    """Terms next to personal data, one row each: digest, entity, context, term, start, end."""
+    """Personal data and the terms near it, one row each: digest, entity, context, term."""
 
     def find(batches):
         for batch in batches:
@@ -91,14 +100,13 @@ def mentions(docs: DataFrame) -> DataFrame:
                 (digest, *row)
                 for digest, text in zip(*(c.to_pylist() for c in batch.columns))
                 if text and (spans := personal_data(text))
-                for row in _neighbours(text, spans)
+                for row in dict.fromkeys(_neighbours(text, spans))
             ]
-            kinds = [pa.string()] * 4 + [pa.int32()] * 2
-            columns = zip(*rows) if rows else [[]] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["digest", "entity", "context", "term", "start", "end"])
+            columns = zip(*rows) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["digest", "entity", "context", "term"])
 
     texts = docs.select(F.md5("text").alias("digest"), "text").where("text RLIKE '[@0-9]'")
-    return texts.mapInArrow(find, "digest string, entity string, context string, term string, start int, end int")
+    return texts.mapInArrow(find, "digest string, entity string, context string, term string")
 
 
 def document_frequency(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -119,12 +127,12 @@ def document_frequency(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def revealing_terms(docs: DataFrame) -> DataFrame:
-    """Where in which text a term reveals an entity: digest, ``terms`` (start, end, and whether it is removed)."""
+    """Which terms reveal an entity of a text: digest, ``terms`` (term, and whether it is removed)."""
     near = stable(mentions(docs))
-    together = near.groupBy("entity", "term", "context", "digest").count().groupBy("entity", "term", "context").agg(F.count("*").alias("texts"))
+    together = near.where("term IS NOT NULL").groupBy("entity", "term", "context", "digest").count().groupBy("entity", "term", "context").agg(F.count("*").alias("texts"))
     together = together.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("texts").alias("texts"))
     likely = stable(together.where((F.col("contexts") >= SUPPORT) & (2 * F.col("contexts") >= F.col("texts"))))
-    none = near.limit(0).groupBy("digest").agg(F.collect_set(F.struct("start", "end", F.lit(True).alias("removed"))).alias("terms"))
+    none = near.limit(0).groupBy("digest").agg(F.collect_set(F.struct("term", F.lit(True).alias("removed"))).alias("terms"))
     if likely.isEmpty():
         return none
     total = docs.count()
@@ -138,28 +146,47 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
         .where(F.col("disclosed") >= GENERALISE)
         .select("entity", "term", (F.col("disclosed") >= REMOVE).alias("removed"))
     )
-    found = near.join(strong, ["entity", "term"]).groupBy("digest", "start", "end").agg(F.max("removed").alias("removed"))
-    return stable(found.groupBy("digest").agg(F.sort_array(F.collect_set(F.struct("start", "end", "removed"))).alias("terms")))
+    held = near.select("digest", "entity").distinct()
+    found = held.join(strong, "entity").groupBy("digest", "term").agg(F.max("removed").alias("removed"))
+    return found.groupBy("digest").agg(F.collect_set(F.struct("term", "removed")).alias("terms"))
+
+
+def with_terms(docs: DataFrame) -> DataFrame:
+    """The documents with the terms that reveal an entity of their text as ``__terms``."""
+    terms = lookup(revealing_terms(docs).toDF("__digest", "__terms"))
+    return docs.withColumn("__digest", F.md5("text")).join(terms, "__digest", "left").drop("__digest")
+
+
+def revealing(text: str, terms: list[dict] | None, spans: list[tuple[str, int, int]]) -> list[tuple[int, int, bool]]:
+    """Start and end of each of the terms in the whole text, outside of the spans, and whether it is removed."""
+    if not terms:
+        return []
+    removed, covered = {t["term"]: t["removed"] for t in terms}, _covered(text, spans)
+    found = ((*m.span(), removed.get(m.group().lower())) for m in WORD.finditer(text))
+    return [(start, end, gone) for start, end, gone in found if gone is not None and covered.find(1, start, end) < 0]
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """doc_id and ``found``, the (kind, start, end) of personal data and revealing terms, by kind and start.
+    """doc_id, and the kind, start and end of personal data (``based``) and of revealing terms (``revealing``), in order.
 
     A null text has none. Copies of a text have the same findings, repeated
     rows give repeated rows, a null doc_id stays null, other columns are ignored.
     """
-    def find(text: str) -> tuple[list[str]]:
-        return ([f"{kind}:{start}:{end}" for kind, start, end in personal_data(text)],)
 
-    based = map_texts(docs.select("doc_id", "text", F.md5("text").alias("digest")), {"based": "array<string>"}, find, keep=["doc_id", "digest"])
-    terms = F.transform(F.coalesce("terms", F.array()), lambda t: F.concat_ws(":", F.lit(TERM), t["start"], t["end"]))
-    return based.join(revealing_terms(docs), "digest", "left").select("doc_id", "based", terms.alias("revealing"))
+    def find(text: str, terms: list[dict] | None) -> tuple[list[str], list[str]]:
+        spans = personal_data(text)
+        based = [f"{kind}:{start}:{end}" for kind, start, end in spans]
+        return based, [f"{TERM}:{start}:{end}" for start, end, _ in revealing(text, terms, spans)]
+
+    found = with_terms(docs.select("doc_id", "text"))
+    return map_texts(found, {"based": "array<string>", "revealing": "array<string>"}, find, using=["__terms"])
 
 
 def mask(text: str, terms: list[dict] | None) -> str:
     """The text with its personal data replaced by their kinds, and revealing terms generalised or removed."""
-    spans = [(start, end, f"[{kind.upper()}]") for kind, start, end in personal_data(text)]
-    spans += [(t["start"], t["end"], "" if t["removed"] else "[TERM]") for t in terms or ()]
+    based = personal_data(text)
+    spans = [(start, end, f"[{kind.upper()}]") for kind, start, end in based]
+    spans += [(start, end, "" if removed else "[TERM]") for start, end, removed in revealing(text, terms, based)]
     out, at = [], 0
     for start, end, name in sorted(spans):
         if start >= at:
@@ -170,11 +197,9 @@ def mask(text: str, terms: list[dict] | None) -> str:
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """The documents, all columns as they were, with masked texts. A null text stays null."""
-    terms = revealing_terms(docs)
-    terms = F.broadcast(terms) if terms.count() <= BROADCAST_ROWS else terms
-    found = docs.withColumn("__digest", F.md5("text")).join(terms.withColumnsRenamed({"digest": "__digest", "terms": "__terms"}), "__digest", "left")
+    found = with_terms(docs).withColumn("__null", F.col("text").isNull())
     others = [c for c in docs.columns if c != "text"]
-    masked = map_texts(found.withColumn("__null", F.col("text").isNull()), {"__masked": "string"}, lambda text, terms: (mask(text, terms),), [*others, "__null"], ["__terms"])
+    masked = map_texts(found, {"__masked": "string"}, lambda text, terms: (mask(text, terms),), [*others, "__null"], ["__terms"])
     return masked.withColumn("text", F.when(~F.col("__null"), F.col("__masked"))).select(*docs.columns)
 
 
