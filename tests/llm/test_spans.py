@@ -108,3 +108,10 @@ def test_a_name_above_the_address_is_masked(spark):
     texts = people(12)
     signed = [t.replace(" at jo@", "\njo@") for t in texts]
     assert not any("Quillfeather" in t for t in masked(spark, signed))
+
+
+def test_copies_do_not_change_what_is_masked(spark):
+    texts = people(12)
+    once = masked(spark, texts)
+    assert not any("Quillfeather" in t for t in once)
+    assert masked(spark, texts[:12] * 4 + texts[12:]) == once[:12] * 4 + once[12:]

@@ -110,39 +110,53 @@ def mentions(docs: DataFrame) -> DataFrame:
 
 
 def document_frequency(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many documents each of the terms occurs: term, documents."""
+    """In how many different texts each of the terms occurs: term, documents. The empty term has the number of all texts.
+
+    Other terms may have rows too.
+    """
     few = terms.count() <= BROADCAST_ROWS
     wanted = docs.sparkSession.sparkContext.broadcast({r["term"] for r in terms.collect()}) if few else None
 
+    def find(batches):
+        for batch in batches:
+            texts = dict(zip(*(c.to_pylist() for c in batch.columns)))
+            words = ({w.lower() for w in set(WORD.findall(text))} for text in texts.values())
+            held = [["", *(w & wanted.value if wanted else w)] for w in words]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(held, pa.list_(pa.string()))], ["digest", "terms"])
+
     def count(batches):
         seen = Counter()
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                words = set(WORD.findall(text.lower()))
-                seen.update(words & wanted.value if wanted else words)
+            seen.update(batch.column("terms").flatten().to_pylist())
         yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["term", "documents"])
 
-    counts = docs.select("text").where("text IS NOT NULL").mapInArrow(count, "term string, documents long")
-    return counts.groupBy("term").agg(F.sum("documents").alias("documents")).join(terms, "term", "left_semi")
+    texts = docs.select(F.md5("text").alias("digest"), "text").where("text IS NOT NULL")
+    once = texts.mapInArrow(find, "digest string, terms array<string>").groupBy("digest").agg(F.first("terms").alias("terms"))
+    counts = once.select("terms").mapInArrow(count, "term string, documents long")
+    return counts.groupBy("term").agg(F.sum("documents").alias("documents"))
 
 
 def revealing_terms(docs: DataFrame) -> DataFrame:
-    """Which terms reveal an entity of a text: digest, ``terms`` (term, and whether it is removed)."""
+    """Which terms reveal an entity of a text: digest, ``terms`` (term, and whether it is removed).
+
+    All numbers are of different texts, so copies change nothing.
+    """
     near = stable(mentions(docs))
-    together = near.where("term IS NOT NULL").groupBy("entity", "term", "context", "digest").count().groupBy("entity", "term", "context").agg(F.count("*").alias("texts"))
-    together = together.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("texts").alias("texts"))
+    together = near.where("term IS NOT NULL").groupBy("entity", "term")
+    together = together.agg(F.countDistinct("context").alias("contexts"), F.countDistinct("digest").alias("texts"))
     likely = stable(together.where((F.col("contexts") >= SUPPORT) & (2 * F.col("contexts") >= F.col("texts"))))
     none = near.limit(0).groupBy("digest").agg(F.collect_set(F.struct("term", F.lit(True).alias("removed"))).alias("terms"))
     if likely.isEmpty():
         return none
-    total = docs.count()
+    frequency = stable(document_frequency(docs, likely.select("term").distinct()))
+    total = frequency.where("term = ''").first()["documents"]
     entities = near.groupBy("entity").agg(F.countDistinct("digest").alias("entity_texts"))
     information = F.log(F.lit(float(total)) / F.col("entity_texts"))
-    carried = information + F.log(F.least(F.lit(1.0), F.col("texts") / F.col("documents")))
+    carried = information + F.log(F.col("texts") / F.col("documents"))
     strong = (
-        likely.join(document_frequency(docs, likely.select("term").distinct()), "term")
+        likely.join(frequency, "term")
         .join(entities, "entity")
-        .withColumn("disclosed", carried / information)
+        .withColumn("disclosed", F.try_divide(carried, information))
         .where(F.col("disclosed") >= GENERALISE)
         .select("entity", "term", (F.col("disclosed") >= REMOVE).alias("removed"))
     )
