@@ -115,3 +115,10 @@ def test_copies_do_not_change_what_is_masked(spark):
     once = masked(spark, texts)
     assert not any("Quillfeather" in t for t in once)
     assert masked(spark, texts[:12] * 4 + texts[12:]) == once[:12] * 4 + once[12:]
+
+
+def test_a_name_in_a_passage_that_many_texts_share_is_masked(spark):
+    around = "about it at noon " * 5
+    shared = [f"{'y' * i} {around} ask Quillfeather at jo@ex.org today {around}" for i in range(40)]
+    found = masked(spark, [*shared, *people(3)])
+    assert not any("Quillfeather" in t for t in found)

@@ -35,8 +35,7 @@ WORD = re.compile(r"[^\W\d_]{3,}")
 # Whether a term reveals an entity is estimated from where it stands up to so many characters before or after it,
 # on other lines too: in a signature the name is above the address.
 CONTEXT = 60
-# Different contexts in which a term must accompany an entity. Copies of one passage count once, and terms
-# that mostly occur in copies are left alone.
+# Different contexts in which a term must accompany an entity. Copies of one passage count once.
 SUPPORT = 3
 # Shares of an entity's information from which a term is generalised, and from which it is removed.
 GENERALISE, REMOVE = 0.7, 0.95
@@ -144,7 +143,7 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     near = stable(mentions(docs))
     together = near.where("term IS NOT NULL").groupBy("entity", "term")
     together = together.agg(F.countDistinct("context").alias("contexts"), F.countDistinct("digest").alias("texts"))
-    likely = stable(together.where((F.col("contexts") >= SUPPORT) & (2 * F.col("contexts") >= F.col("texts"))))
+    likely = stable(together.where(F.col("contexts") >= SUPPORT))
     none = near.limit(0).groupBy("digest").agg(F.collect_set(F.struct("term", F.lit(True).alias("removed"))).alias("terms"))
     if likely.isEmpty():
         return none
