@@ -1,8 +1,9 @@
-"""Helpers for columns of texts: a Python function over them, batch by batch, and positions within them."""
+"""Helpers for columns of texts: Python functions over them, batch by batch, and positions within them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,18 @@ def map_texts(
     return docs.select(*dict.fromkeys([*keep, "text", *using])).mapInArrow(run, ", ".join(kept + made))
 
 
+def map_rows(rows: DataFrame, columns: dict[str, str], apply: Callable[[Iterator[tuple]], Iterable[tuple]], batch: int = 1000) -> DataFrame:
+    """What ``apply`` makes of each partition: it gets the rows in their order, one at a time, and yields rows of ``columns``."""
+
+    def run(batches):
+        made = iter(apply(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))))
+        while chunk := list(islice(made, batch)):
+            arrays = [pa.array(values, ARROW[kind]) for values, kind in zip(zip(*chunk), columns.values())]
+            yield pa.RecordBatch.from_arrays(arrays, list(columns))
+
+    return rows.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+
+
 def running_total(lengths: Column) -> Column:
     """Running sums of an array, in as many passes as its size has binary digits."""
     passes = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(lengths), F.lit(1)))).cast("int"))
