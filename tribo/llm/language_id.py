@@ -153,14 +153,16 @@ def fit(docs: DataFrame) -> LanguageModel:
     return LanguageModel(families, {(short(r["first"]), short(r["second"])): np.frombuffer(r["weights"]) for r in trained})
 
 
-def identify(docs: DataFrame, model: LanguageModel, keep=("doc_id",)) -> DataFrame:
-    """The columns in ``keep`` with ``lang_pred`` and its ``score`` (0 to 1), from the whole text.
+def identify(docs: DataFrame, model: LanguageModel, keep=("doc_id",), names=("lang_pred", "score")) -> DataFrame:
+    """The columns in ``keep`` with the language and how sure it is (0 to 1), from the whole text.
+
+    ``names`` are those of the two new columns; none of ``keep`` may have them.
 
     Texts that are null or have no letter are undetermined (``und``, score 0).
     Repeated rows give repeated rows; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed number of weights for each pair
-    return map_texts(docs, {"lang_pred": "string", "score": "double"}, lambda text: shared.value.predict(text), keep=keep)
+    return map_texts(docs, dict(zip(names, ("string", "double"))), lambda text: shared.value.predict(text), keep=keep)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

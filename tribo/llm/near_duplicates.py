@@ -279,14 +279,20 @@ def classes(docs: DataFrame) -> DataFrame:
 def deduplicate(docs: DataFrame) -> DataFrame:
     """The documents without near-duplicates: of each class the one with the smallest doc_id stays, whole.
 
-    Documents without a word stay. Repeated rows count as copies of each other.
+    Documents without a word stay, null texts too. Repeated rows count as
+    copies of each other, so one of them stays; which one, where other columns
+    differ, is left open. They change nothing for other documents.
     """
     rows = docs.select("doc_id", F.md5("text").alias("digest"))
     named = stable(rows.join(text_classes(docs), "digest"))
-    surplus = named.where("NOT (doc_id <=> class_id AND digest = first_digest)").select("doc_id", "digest").distinct().toDF("surplus_id", "surplus_digest")
-    kept = docs.join(surplus, F.expr("doc_id <=> surplus_id AND md5(text) = surplus_digest"), "left_anti")
-    repeated = named.groupBy("doc_id", "digest").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    keyed = lambda found: found.select(F.col("doc_id").alias("__doc_id"), F.col("digest").alias("__digest"))
+    here = F.expr("doc_id <=> __doc_id AND md5(text) = __digest")
+    surplus = keyed(named.where("NOT (doc_id <=> class_id AND digest = first_digest)").select("doc_id", "digest").distinct())
+    kept = docs.join(surplus, here, "left_anti")
+    repeated = keyed(named.groupBy("doc_id", "digest").count().where("count > 1"))
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, here, "left_anti").unionByName(kept.join(repeated, here, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -105,7 +105,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> CompressionClassifier:
         return (b"".join(parts[:: max(1, -(-len(parts) // SAMPLE_BLOCKS))]),)
 
     parts: dict[int, list[bytes]] = {0: [], 1: []}
-    for row in map_texts(texts.where("NOT calibrates"), {"data": "binary"}, spread, keep=["quality"]).toLocalIterator():
+    for row in map_texts(texts.where("NOT calibrates"), {"data": "binary"}, spread, keep=["quality"]).collect():  # bounded by the sample
         data = bytes(row["data"])
         parts[row["quality"]] += [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
     model = CompressionClassifier(build_dictionary(parts[1]), build_dictionary(parts[0]))
