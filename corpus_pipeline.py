@@ -21,9 +21,9 @@ MIX_SHARE = 0.9
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Set the language of every document to the identified one; texts without a letter go."""
-    named = language_id.identify(docs, language_id.fit(docs), keep=docs.columns)
-    known = named.where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    named = language_id.identify(docs, language_id.fit(docs), keep=docs.columns, names=("__lang", "__sure"))
+    known = named.where(F.col("__lang") != language_id.UNDETERMINED)
+    return known.withColumn("lang", F.col("__lang")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
