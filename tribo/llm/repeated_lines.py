@@ -108,7 +108,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     docs = load(spark, root, "documents").select("doc_id", "text")
     bitmaps = written(keep_bitmaps(docs), "keep-bitmaps")
     dropped = F.aggregate("keep", F.lit(0).cast("long"), lambda n, w: n + WORD - F.bit_count(w["bits"]))
-    return docs.join(bitmaps, "doc_id", "left").select(
+    # Bitmaps grow with the documents, so they are never broadcast, not even small ones.
+    return docs.join(bitmaps.hint("shuffle_hash"), "doc_id", "left").select(
         "doc_id",
         F.size(lines_of(F.col("text"))).cast("long").alias("n_lines"),
         F.coalesce(dropped, F.lit(0)).cast("long").alias("n_dropped"),
