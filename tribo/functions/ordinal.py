@@ -69,6 +69,23 @@ def number_rows(
     )
 
 
+def trailing_lists(
+    df: DataFrame, value: Column, reach: int, key: str, order: str, name: str, skip: int = 0, block: int = 5000
+) -> DataFrame:
+    """Add ``name``: ``value`` of the ``reach`` rows before each row and of itself, in order, without the last ``skip``; and ``_pos``.
+
+    Rows near the start of a group get shorter lists. A long group is cut into
+    blocks of positions, which also get the last rows of the block before, so it
+    spreads over many tasks and still no list misses a row.
+    """
+    home = F.floor((F.col("_pos") - 1) / block)
+    near_end = (F.col("_pos") - 1) % block >= block - reach
+    blocks = F.when(near_end, F.array(home, home + 1)).otherwise(F.array(home))
+    spread = number_rows(df, [key], [order], "_pos").withColumn("_block", F.explode(blocks))
+    window = Window.partitionBy(key, "_block").orderBy("_pos").rowsBetween(-reach, -skip)
+    return spread.withColumn(name, F.collect_list(value).over(window)).where(F.col("_block") == home).drop("_block")
+
+
 def running_sums(
     df: DataFrame,
     order: Sequence[Column | str],

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tribo.functions.columns import half_up
-from tribo.functions.ordinal import number_rows
+from tribo.functions.ordinal import number_rows, trailing_lists
 from tribo.operators.stats import medians
 
 
@@ -115,23 +115,9 @@ def lookback_sequences(
     NULLs kept in place); the target is the value of the current row, so a
     unit of n rows yields max(n - window, 0) rows.
     """
-    w = Window.partitionBy(key).orderBy(order)
-    frame = w.rowsBetween(-window, -1)
     vec = F.array(*[F.col(c).cast("double") for c in cols])
-    out = df.select(
-        key,
-        order,
-        target,
-        F.row_number().over(w).alias("_pos"),
-        F.collect_list(F.struct(F.col(order).alias("o"), vec.alias("v"))).over(frame).alias("_hist"),
-    )
-    out = out.filter(F.col("_pos") > window)
-    return out.select(
-        key,
-        F.col(order).alias("end_step"),
-        F.transform(F.array_sort("_hist"), lambda s: s["v"]).alias("inputs"),
-        F.col(target).alias("target"),
-    )
+    listed = trailing_lists(df.select(key, order, target, vec.alias("_vec")), F.col("_vec"), window, key, order, "inputs", skip=1)
+    return listed.filter(F.col("_pos") > window).select(key, F.col(order).alias("end_step"), "inputs", F.col(target).alias("target"))
 
 
 def unit_summary(features: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from tribo.functions.columns import half_up
 from tribo.operators import clean, metrics, sampling, series
+from tribo.operators.attribution import shapley_values
 from tribo.operators.clean import DERIVED, GRADES, SENSORS
 from tribo.plans import bearings, diagnosis, machines, runs
 from tribo.plans.trials import active_models
@@ -398,36 +399,18 @@ def compare_datasets(spark: SparkSession, root: str) -> DataFrame:
     return union_all(concurrently(spark, [lambda m=m, t=t, c=c: fit(m, t, c) for m, (t, c) in variants.items()]))
 
 
-def sampled_attribution(spark: SparkSession, root: str, permutations: int = 4) -> DataFrame:
-    """Shapley values of the fitted logistic model by sampled feature permutations against the training means.
+def sampled_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Shapley values of the failure probability of each test reading, against the training readings as background."""
+    table = stable(failure_table(spark, root))
+    train = with_balanced_weight(table.filter(F.col("split") == "train"))
+    model = PipelineModel(pipeline(logistic(1.0, train.count())).fit(train).stages[1:])  # scaler and classifier
 
-    For each test reading and permutation, features are switched from the
-    background value to the reading's value one at a time in permutation
-    order; a feature's value is the change in probability at its switch,
-    averaged over permutations. All coalitions are exploded rows scored by
-    one ``transform``.
-    """
-    table = failure_table(spark, root).cache()
-    n = table.filter(F.col("split") == "train").count()
-    model, _ = fit_and_score(table, logistic(1.0, n), "logistic")
-    means = table.filter(F.col("split") == "train").agg(*[F.avg(c).alias(c) for c in FEATURES]).first()
-    test = table.filter(F.col("split") == "test").select("reading_id", *FEATURES)
-    p = len(FEATURES)
-    perm = F.transform(F.sequence(F.lit(0), F.lit(p - 1)), lambda i: i)
-    rows = test.select(
-        "*",
-        F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))).alias("perm"),
-    ).withColumn("order", F.array_sort(F.transform(perm, lambda i: F.struct(F.xxhash64("reading_id", "perm", i).alias("h"), i.alias("f")))))
-    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(p))).alias("step"))
-    switched = F.slice(F.transform("order", lambda s: s["f"]), 1, F.col("step"))
-    coal = rows.withColumns(
-        {c: F.when(F.array_contains(switched, F.lit(i)), F.col(c)).otherwise(F.lit(float(means[c]))) for i, c in enumerate(FEATURES)}
-    ).withColumn("added", F.when(F.col("step") > 0, F.element_at("order", F.col("step"))["f"]))
-    scored = probability(model.transform(coal.withColumn(LABEL, F.lit(0.0))))
-    w = Window.partitionBy("reading_id", "perm").orderBy("step")
-    delta = scored.withColumn("delta", F.col("score") - F.lag("score").over(w)).filter(F.col("step") > 0)
-    names = F.array(*[F.lit(c) for c in FEATURES])
-    return delta.groupBy("reading_id", F.element_at(names, F.col("added") + 1).alias("feature")).agg(F.avg("delta").alias("phi"))
+    def score(df: DataFrame) -> DataFrame:
+        scored = probability(model.transform(df.withColumnRenamed("features", "raw_features")))
+        return scored.drop("raw_features", "rawPrediction", "probability", "prediction").withColumnRenamed("score", "phi")
+
+    test = table.filter(F.col("split") == "test")
+    return shapley_values(test, train, FEATURES, ["reading_id"], score, ["phi"])[0]
 
 
 # ---------------------------------------------------------------- registry and batch scoring
@@ -546,13 +529,14 @@ def life_windows(spark: SparkSession, root: str, steps: int = 30) -> DataFrame:
 
 
 def life_forest(trees: int = 200) -> RandomForestRegressor:
-    return RandomForestRegressor(featuresCol="features", labelCol="rul", numTrees=trees, featureSubsetStrategy="onethird", seed=SEED)
+    """Every split may use every feature, so the trees differ by their samples only."""
+    return RandomForestRegressor(featuresCol="features", labelCol="rul", numTrees=trees, featureSubsetStrategy="all", seed=SEED)
 
 
 def rul_model_training(spark: SparkSession, root: str) -> DataFrame:
     """Forest regressor of remaining life on all steps of the lookback windows; RMSE on the test units."""
     rows = stable(life_windows(spark, root))
-    model = life_forest(100).fit(rows.filter(F.col("split") == "train"))
+    model = life_forest().fit(rows.filter(F.col("split") == "train"))
     pred = model.transform(rows.filter(F.col("split") == "test"))
     return metrics.regression_metrics(pred, "prediction", "rul", 0.0).withColumn("model", F.lit("rul_forest"))
 
