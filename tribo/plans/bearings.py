@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tribo.functions.ordinal import number_rows
+from tribo.functions.ordinal import number_rows, trailing_lists
 from tribo.operators import selection, series, signal
-from tribo.session import run_dir
+from tribo.session import lookup, run_dir
 from tribo.sources import snapshots
 from tribo.sources.tables import load
 
@@ -123,6 +123,36 @@ def rms_trend(spark: SparkSession, root: str, window: int = 10) -> DataFrame:
     return windows.join(ends, ["unit", "end_pos"]).select("unit", "step", "slope", "n")
 
 
+ALARM_LEVELS = [1.5, 2.0, 2.5, 3.0, 4.0]
+
+
+def alarm_level_backtest(spark: SparkSession, root: str, levels=ALARM_LEVELS) -> DataFrame:
+    """Per alarm level, how early it would have warned of each bearing's end of life, and how often falsely.
+
+    A snapshot is in alarm if its horizontal RMS exceeds ``level`` times the mean
+    of the unit's first ten; an alarm is an unbroken run of such snapshots. A
+    unit's last snapshot is its end of life: an alarm that includes it has
+    warned, all others were false.
+    """
+    rows = _h_channel(spark, root).select("unit", "step", "rms")
+    pairs = trailing_lists(rows, F.col("rms"), 1, "unit", "step", "pair")
+    base = pairs.where("_pos <= 10").groupBy("unit").agg(F.avg("rms").alias("base"))
+    table = spark.createDataFrame([(float(level),) for level in levels], "level double")
+    judged = pairs.join(lookup(base), "unit").withColumn("level", F.explode(F.array(*map(F.lit, map(float, levels))))).withColumns(
+        {"now": F.col("rms") > F.col("level") * F.col("base"), "before": (F.col("_pos") > 1) & (F.get("pair", F.lit(0)) > F.col("level") * F.col("base"))}
+    )
+    units = judged.groupBy("level", "unit").agg(
+        F.max_by("now", "_pos").alias("warned"),
+        (F.max("step") - F.max(F.when(F.col("now") & ~F.col("before"), F.col("step")))).alias("lead"),
+        F.count_if(F.col("before") & ~F.col("now")).alias("ended"),
+    )
+    found = units.groupBy("level").agg(
+        F.count("*").alias("units"), F.count_if("warned").alias("warned"), F.avg(F.when(F.col("warned"), F.col("lead"))).alias("mean_lead"),
+        F.sum("ended").alias("false_alarms"),
+    )
+    return table.join(found, "level", "left").fillna(0, ["units", "warned", "false_alarms"])
+
+
 def pivot_series(spark: SparkSession, root: str) -> DataFrame:
     """Step x unit matrix of mean horizontal RMS, one column per unit."""
     return series.pivot_series(_h_channel(spark, root).select("unit", "step", "rms"))
@@ -307,6 +337,18 @@ SELECT unit, step, regr_slope(rms, i::DOUBLE) OVER w AS slope, COUNT(*) OVER w A
 FROM r WINDOW w AS (PARTITION BY unit ORDER BY i ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
 """
 
+ALARM_LEVEL_BACKTEST_SQL = _SNAPSHOT_ROWS + """,
+r AS (SELECT unit, step, rms, ROW_NUMBER() OVER (PARTITION BY unit ORDER BY step) AS i FROM feat WHERE channel = 'h'),
+b AS (SELECT unit, AVG(rms) FILTER (WHERE i <= 10) AS base, MAX(i) AS last, MAX(step) AS final FROM r GROUP BY unit),
+l AS (SELECT unnest([1.5, 2.0, 2.5, 3.0, 4.0])::DOUBLE AS level),
+a AS (SELECT level, r.unit, step, i, i - ROW_NUMBER() OVER (PARTITION BY level, r.unit ORDER BY i) AS island
+      FROM r JOIN b ON r.unit = b.unit, l WHERE rms > level * base),
+alarms AS (SELECT level, unit, MIN(step) AS start, MAX(i) AS until FROM a GROUP BY level, unit, island)
+SELECT level, (SELECT COUNT(*) FROM b) AS units, COUNT(*) FILTER (WHERE until = last) AS warned,
+       AVG(final - start) FILTER (WHERE until = last) AS mean_lead, COUNT(*) FILTER (WHERE until < last) AS false_alarms
+FROM l LEFT JOIN alarms USING (level) LEFT JOIN b USING (unit) GROUP BY level
+"""
+
 GROUP_FOLDS_SQL = _SNAPSHOT_ROWS + """,
 c AS (SELECT unit, COUNT(*) AS n FROM feat WHERE channel = 'h' GROUP BY unit),
 o AS (SELECT unit, ROW_NUMBER() OVER (ORDER BY n DESC, unit) - 1 AS i, COUNT(*) OVER () AS units FROM c)

@@ -13,11 +13,11 @@ import time
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tribo.operators import clean, sampling
-from tribo.session import job_dir
+from tribo.session import job_dir, stable
 from tribo.sources.tables import load, table_path
 
 LAGS = 7
@@ -70,6 +70,19 @@ def fit_lag_model(rows: DataFrame, lags: int = LAGS, share: float = TRAIN_SHARE)
     return [float(c) for c in model.coefficients], float(model.intercept)
 
 
+def ahead(history: Column, coefs: list[float], intercept: float, lags: int = LAGS, horizon: int = HORIZON) -> Column:
+    """Forecasts of the days after the ``lags`` powers in ``history``, each fed back for the next."""
+
+    def append_prediction(acc, _):
+        # acc holds the history and earlier predictions in day order; lag_i is the i-th from the end.
+        pred = F.lit(intercept)
+        for i, c in enumerate(coefs, start=1):
+            pred = pred + F.lit(c) * F.element_at(acc, F.size(acc) - i + 1)
+        return F.concat(acc, F.array(pred))
+
+    return F.slice(F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), history, append_prediction), lags + 1, horizon)
+
+
 def rollout(df: DataFrame, coefs: list[float], intercept: float, lags: int = LAGS, horizon: int = HORIZON) -> DataFrame:
     """Per plant: the forecast for days last+1 .. last+horizon, each fed back as a lag.
 
@@ -85,15 +98,7 @@ def rollout(df: DataFrame, coefs: list[float], intercept: float, lags: int = LAG
         F.count(F.lit(1)).alias("_n"),
     ).filter(F.col("_n") == lags)
 
-    def append_prediction(acc, _):
-        # acc holds the history and earlier predictions in day order; lag_i is the i-th from the end.
-        pred = F.lit(intercept)
-        for i, c in enumerate(coefs, start=1):
-            pred = pred + F.lit(c) * F.element_at(acc, F.size(acc) - i + 1)
-        return F.concat(acc, F.array(pred))
-
-    rolled = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), F.col("hist"), append_prediction)
-    preds = F.slice(rolled, lags + 1, horizon)
+    preds = ahead(F.col("hist"), coefs, intercept, lags, horizon)
     out = per_plant.select("plant", "last_day", F.posexplode(preds).alias("_h", "forecast"))
     return out.select(
         "plant", F.date_add("last_day", F.col("_h") + 1).alias("day"), (F.col("_h") + 1).cast("int").alias("horizon"), "forecast"
@@ -111,6 +116,37 @@ def forecast_recursive(spark: SparkSession, root: str) -> DataFrame:
     return forecast(daily(spark, root))
 
 
+def backtest(rows: DataFrame) -> DataFrame:
+    """Errors of the forecasts that each later day would have given, see ``forecast_backtest``; ``rows`` are prepared ones."""
+    by_day = Window.partitionBy("plant").orderBy("day")
+    numbered = stable(
+        rows.select("plant", "day", "power")
+        .withColumn("k", F.row_number().over(by_day))
+        .withColumn("history", F.collect_list("power").over(by_day.rowsBetween(1 - LAGS, 0)))
+        .withColumn("known", F.col("k") <= F.floor(F.count("*").over(Window.partitionBy("plant")) * TRAIN_SHARE))
+    )
+    learned = lagged(numbered.where("known"))
+    if learned.isEmpty():
+        return rows.sparkSession.createDataFrame([], "plant string, horizon int, pairs long, mae double, naive_mae double")
+    coefs, intercept = fit_lag_model(learned, share=1.0)
+    origins = numbered.where(~F.col("known") & (F.col("k") >= LAGS))
+    forecasts = origins.select("plant", "day", F.col("power").alias("naive"), F.posexplode(ahead(F.col("history"), coefs, intercept)).alias("h", "forecast"))
+    due = forecasts.select("plant", F.date_add("day", F.col("h") + 1).alias("day"), (F.col("h") + 1).alias("horizon"), "naive", "forecast")
+    error = lambda c: F.avg(F.abs(F.col(c) - F.col("power")))
+    return due.join(numbered.select("plant", "day", "power"), ["plant", "day"]).groupBy("plant", "horizon").agg(
+        F.count("*").alias("pairs"), error("forecast").alias("mae"), error("naive").alias("naive_mae")
+    )
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How far off the week-ahead forecasts would have been, per plant and days ahead, beside repeating the last day.
+
+    The model learns from the first 80% of each plant's days; every later day with
+    a full week behind it is a start of forecasts.
+    """
+    return backtest(prepared(daily(spark, root)))
+
+
 def publish(fc: DataFrame, path: str) -> DataFrame:
     """Replace the published forecast (yyyy-MM-dd days, decimal(10,2) values) and read it back.
 
