@@ -98,12 +98,13 @@ def probability(df: DataFrame) -> DataFrame:
 
 
 def evaluate(scored: DataFrame, name: str, label: str = LABEL, threshold: float = THRESHOLD) -> DataFrame:
-    """One row: model, AUC and thresholded accuracy, precision, recall, F1."""
-    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol=label, metricName="areaUnderROC").evaluate(scored)
-    rates = metrics.rates(metrics.confusion_counts(scored.withColumn("_y", F.col(label).cast("int")), "score", "_y", threshold), None)
-    return rates.select(
-        F.lit(name).alias("model"), F.lit(float(auc)).alias("auc"), "accuracy", "precision", "recall", "f1"
-    )
+    """One row: model, AUC and thresholded accuracy, precision, recall, F1. The model scores the rows once."""
+    kept = scored.select("rawPrediction", "score", F.col(label), F.col(label).cast("int").alias("_y")).persist()
+    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol=label, metricName="areaUnderROC").evaluate(kept)
+    rates = metrics.rates(metrics.confusion_counts(kept, "score", "_y", threshold), None).select("accuracy", "precision", "recall", "f1").first()
+    kept.unpersist()
+    schema = "model string, auc double, accuracy double, precision double, recall double, f1 double"
+    return scored.sparkSession.createDataFrame([(name, float(auc), *rates)], schema)
 
 
 def logistic(C: float = 1.0, n: int = 1, l1: bool = False) -> LogisticRegression:
@@ -437,7 +438,10 @@ def failure_model_training(spark: SparkSession, root: str) -> DataFrame:
     """Train logistic and forest failure models on an 80:20 stratified split, register the better one."""
     table = failure_table(spark, root).cache()
     n = table.filter(F.col("split") == "train").count()
-    fits = [fit_and_score(table, logistic(1.0, n), "logistic"), fit_and_score(table, forest(100, 2), "forest", scale=False)]
+    fits = concurrently(
+        spark,
+        [lambda: fit_and_score(table, logistic(1.0, n), "logistic"), lambda: fit_and_score(table, forest(100, 2), "forest", scale=False)],
+    )
     best_model, best_eval = max(fits, key=lambda f: f[1].first()["auc"])
     register(spark, best_model, "failure", 0.75, best_eval)
     return fits[0][1].unionByName(fits[1][1])
