@@ -6,6 +6,9 @@ import os
 import random
 from itertools import combinations
 
+import pytest
+
+from tribo.llm import fingerprints
 from tribo.llm.components import components
 from tribo.llm.fingerprints import distance, fingerprint, near_classes, simhash
 from tribo.llm.near_duplicates import classes, deduplicate
@@ -76,16 +79,18 @@ def test_duplicates_among_odd_rows(spark):
     assert classes(docs.limit(0)).count() == deduplicate(docs.limit(0)).count() == 0
 
 
-def test_fingerprint_classes_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("radius, group", [(3, 1 << 16), (13, 1 << 16), (13, 8)])
+def test_fingerprint_classes_equal_comparing_all_pairs(spark, monkeypatch, radius, group):
+    monkeypatch.setattr(fingerprints, "GROUP", group)  # the small one splits every byte over several tasks
     draw = random.Random(6)
     flip = lambda value, n: f"{value ^ sum(1 << b for b in draw.sample(range(128), n)):032x}"
     values = [draw.getrandbits(128) for _ in range(60)]
-    prints = sorted({flip(v, n) for v in values for n in (0, 1, 2, 3, 5)})
+    prints = sorted({flip(v, n) for v in values for n in (0, 1, 2, 3, 5, 12, 13, 14)} | {flip(values[0], 4) for _ in range(200)})
     bits = {p: int(p, 16) for p in prints}
-    pairs = [(a, b) for a, b in combinations(prints, 2) if (bits[a] ^ bits[b]).bit_count() <= 3]
+    pairs = [(a, b) for a, b in combinations(prints, 2) if (bits[a] ^ bits[b]).bit_count() <= radius]
     found: dict[str, set] = {}
     table = spark.createDataFrame([(p,) for p in [*prints, prints[0], None]], "fingerprint string")
-    for r in near_classes(table).collect():
+    for r in near_classes(table, radius).collect():
         found.setdefault(r.root, set()).add(r.fingerprint)
     assert {frozenset(g) for g in found.values()} == {g for g in groups_of(prints, pairs) if len(g) > 1}
     both = spark.createDataFrame(pairs[:20], "a string, b string")
