@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -55,3 +56,13 @@ def test_relatives_are_told_apart_after_the_family(spark):
     model = language_id.fit(spark.createDataFrame(rows, ODD))
     assert set(model.members) == {"germanic", "romance", "zz"}
     assert all(model.predict(text)[0] == lang for lang, text in words.items())
+
+
+def test_every_language_is_learned(spark):
+    draw = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = {f"x{i}": ["".join(draw.choices(letters, k=6)) for _ in range(4)] for i in range(450)}  # made-up languages of four words
+    rows = [(i, " ".join(draw.choices(w, k=12)), lang, 0) for lang, w in words.items() for i in range(6)]
+    model = language_id.fit(spark.createDataFrame(rows, ODD))
+    assert len(model.members) == 450
+    assert sum(model.predict(" ".join(w))[0] == lang for lang, w in words.items()) > 440

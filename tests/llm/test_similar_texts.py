@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from itertools import combinations
@@ -11,7 +12,7 @@ import pytest
 from tribo.llm import fingerprints
 from tribo.llm.components import components
 from tribo.llm.fingerprints import distance, fingerprint, near_classes, simhash
-from tribo.llm.near_duplicates import classes, deduplicate
+from tribo.llm.near_duplicates import classes, deduplicate, word_rarity
 
 WORDS = [a + b + c for a in "bdgkmprst" for b in "aeiou" for c in "lnrstz"]
 
@@ -68,6 +69,14 @@ def test_classes_equal_comparing_all_pairs(spark):
     assert {r.doc_id for r in deduplicate(docs).collect()} == set(found)
 
 
+def test_word_rarity_counts_all_documents_however_they_are_split(spark):
+    texts = ["common often" if i % 50 else "common seldom" for i in range(900)] + ["common once"]
+    docs = spark.createDataFrame([(t,) for t in [*texts, None]], "text string")
+    want = {w.encode(): math.log(901 / n) for w, n in {"common": 901, "often": 882, "seldom": 18}.items()}
+    for parts in (docs.coalesce(1), docs.repartitionByRange(6, "text"), docs.repartition(40)):
+        assert word_rarity(parts) == pytest.approx(want)
+
+
 def test_duplicates_among_odd_rows(spark):
     text = " ".join(WORDS[:50])
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, text), (5, text), (None, text), (6, text), (None, "alone"), (7, "alone")]

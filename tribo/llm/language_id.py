@@ -1,9 +1,10 @@
 """Language identification in two steps: the family first, then the language within it.
 
-Both steps let linear support vector machines vote, one for each pair of
-families and one for each pair of languages of a family. A machine that only
-has to tell two relatives apart can weigh the few letter sequences in which
-they differ.
+Both steps use linear support vector machines. Each family has one that tells it
+from all others, so their number grows with the families, not with their pairs.
+Within a family there is one for each pair of languages, and they vote: a machine
+that only has to tell two relatives apart can weigh the few letter sequences in
+which they differ.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 FEATURES = 4096
 # The fit reads about this many documents of each language, and of each family.
 SAMPLE_DOCS = 600
-# Only so many values of the language column are learned, the most frequent first.
-MAX_LANGUAGES = 400
+# Each document of a family's sample is a counterexample for so many other families, which take turns.
+OTHERS = 2
 SNIPPET = 60
 UNDETERMINED = "und"
 
@@ -76,21 +77,32 @@ def separate(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarray:
 
 
 class LanguageModel:
-    """The machines of each contest: between the families, and between the languages of each family."""
+    """A machine for each family, and one for each pair of languages within a family."""
 
     def __init__(self, families: dict[str, str], machines: dict[tuple[str, str], np.ndarray]):
-        """``families``: learned language to family. ``machines``: weights that are positive for the first of a pair."""
+        """``families``: learned language to family. ``machines``: weights that are positive for the first of a pair.
+
+        The pair of a family and an empty name stands for that family and all others.
+        """
         self.members: dict[str, list[str]] = {}
         for language, family in sorted(families.items()):
             self.members.setdefault(family, []).append(language)
+        unknown = np.append(np.zeros(FEATURES), -1.0)
+        self.families = np.array([machines.get((f, ""), unknown) for f in self.members], np.float32).reshape(-1, FEATURES + 1)
         self.contests = {}
-        for name, rivals in {"": list(self.members), **self.members}.items():
-            pairs = [p for p in combinations(sorted(rivals), 2) if p in machines]
-            self.contests[name] = sorted(rivals), pairs, np.array([machines[p] for p in pairs]).reshape(-1, FEATURES + 1)
-
-    def winner(self, contest: str, x: np.ndarray) -> tuple[str, float]:
-        """The rival with most votes (on a tie the larger sum of margins), and how sure its closest vote was."""
-        rivals, pairs, weights = self.contests[contest]
+        for family, rivals in self.members.items():
+            pairs = [p for p in combinations(rivals, 2) if p in machines]
+            self.contests[family] = rivals, pairs, np.array([machines[p] for p in pairs]).reshape(-1, FEATURES + 1)
+
+    def family(self, x: np.ndarray) -> tuple[str, float]:
+        """The family whose machine is surest, and how sure it is."""
+        margins = self.families[:, :-1] @ x + self.families[:, -1]
+        best = int(margins.argmax())
+        return list(self.members)[best], float(1 / (1 + np.exp(-4 * margins[best]))) if len(margins) > 1 else 1.0
+
+    def winner(self, family: str, x: np.ndarray) -> tuple[str, float]:
+        """The language with most votes (on a tie the larger sum of margins), and how sure its closest vote was."""
+        rivals, pairs, weights = self.contests[family]
         chance = 1 / (1 + np.exp(-4 * (weights[:, :-1] @ x + weights[:, -1])))
         votes = {r: [c if r == a else 1 - c for (a, b), c in zip(pairs, chance) if r in (a, b)] for r in rivals}
         best = max(rivals, key=lambda r: (sum(c > 0.5 for c in votes[r]), sum(votes[r])))
@@ -100,7 +112,7 @@ class LanguageModel:
         x = profile(text)
         if x is None or not self.members:
             return UNDETERMINED, 0.0
-        family, sure = self.winner("", x)
+        family, sure = self.family(x)
         language, surer = self.winner(family, x)
         return language, sure * surer
 
@@ -108,39 +120,43 @@ class LanguageModel:
 def fit(docs: DataFrame) -> LanguageModel:
     """Learn from the text and ``lang`` of a bounded sample, spread evenly over the table by a hash.
 
-    Rows without a language, a text or a letter are ignored. Every pair is
-    trained in a task of its own.
+    Rows without a language, a text or a letter are ignored. Every machine is
+    trained in a task of its own. All values of ``lang`` are learned; the model
+    takes 16 KB for each family and 32 KB for each pair of relatives.
     """
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
     known = docs.select("text", F.col("lang").alias("language"), draw.alias("draw")).where("text IS NOT NULL AND language IS NOT NULL")
-    counts = {r["language"]: r["count"] for r in known.groupBy("language").count().orderBy(F.desc("count"), "language").limit(MAX_LANGUAGES).collect()}
+    counts = {r["language"]: r["count"] for r in known.groupBy("language").count().collect()}
     families = {language: FAMILY_OF.get(language, language) for language in counts}
-    siblings = {f: sum(g == f for g in families.values()) for f in families.values()}
-    pairs = [("family " + a, "family " + b) for a, b in combinations(sorted(siblings), 2)]
-    pairs += [p for p in combinations(sorted(families), 2) if families[p[0]] == families[p[1]]]
-    if not pairs:
+    members: dict[str, list[str]] = {}
+    for language, family in sorted(families.items()):
+        members.setdefault(family, []).append(language)
+    if len(counts) < 2:
         return LanguageModel(families, {})
 
+    order = {family: i for i, family in enumerate(members)}
     wanted = docs.sparkSession.createDataFrame(
-        [(language, min(1.0, SAMPLE_DOCS / n), families[language], 1 / siblings[families[language]]) for language, n in counts.items()],
-        "language string, share double, family string, family_share double",
+        [
+            (language, min(1.0, SAMPLE_DOCS / n), order[family], 1 / len(members[family]), [p for p in combinations(members[family], 2) if language in p])
+            for language, n in counts.items()
+            for family in [families[language]]
+        ],
+        "language string, share double, family int, family_share double, pairs array<struct<first: string, second: string>>",
     )
     sample = known.join(F.broadcast(wanted), "language").where("draw < share")
+    # The family itself comes first, then the others for which the document is a counterexample.
+    n, others = len(members), min(OTHERS, len(members) - 1)
+    rival = f"IF(i = 0, family, pmod(family + 1 + pmod(xxhash64(text) + i, {max(n - 1, 1)}), {n}))"
+    between = f"transform(sequence(0, {others}), i -> struct(string(family) AS role, string({rival}) AS first, '' AS second))"
+    within = "transform(pairs, p -> struct(language AS role, p.first AS first, p.second AS second))"
 
     def profiles(text: str) -> tuple[list[bytes]]:
         half = max(0, len(text) - SNIPPET) // 2
         found = (profile(part) for part in (text, text[half : half + SNIPPET]))
         return (b"".join(x.tobytes() for x in found if x is not None),)
 
-    roles = sample.withColumn(
-        "roles", F.expr("IF(draw < share * family_share, array(language, concat('family ', family)), array(language))")
-    )
-    contests = docs.sparkSession.createDataFrame([(r, a, b) for a, b in pairs for r in (a, b)], "role string, first string, second string")
-    rows = (
-        map_texts(roles, {"data": "binary"}, profiles, keep=["roles"])
-        .select(F.explode("roles").alias("role"), "data")
-        .join(F.broadcast(contests), "role")
-    )
+    contests = F.expr(f"IF({n} > 1 AND draw < share * family_share, concat({between}, {within}), {within})")
+    rows = map_texts(sample.withColumn("contests", contests), {"data": "binary"}, profiles, keep=["contests"]).select("data", F.inline("contests"))
 
     def train(group: pd.DataFrame) -> pd.DataFrame:
         first, second = group["first"].iloc[0], group["second"].iloc[0]
@@ -149,8 +165,8 @@ def fit(docs: DataFrame) -> LanguageModel:
         return pd.DataFrame({"first": [first], "second": [second], "weights": [separate(np.concatenate(parts), y).tobytes()]})
 
     trained = rows.groupBy("first", "second").applyInPandas(train, "first string, second string, weights binary").collect()
-    short = lambda name: name.removeprefix("family ")
-    return LanguageModel(families, {(short(r["first"]), short(r["second"])): np.frombuffer(r["weights"]) for r in trained})
+    name = lambda r: (r["first"], r["second"]) if r["second"] else (list(members)[int(r["first"])], "")
+    return LanguageModel(families, {name(r): np.frombuffer(r["weights"]) for r in trained})
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep=("doc_id",), names=("lang_pred", "score")) -> DataFrame:

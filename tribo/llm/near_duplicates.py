@@ -46,8 +46,9 @@ GROUP = 4000
 def word_rarity(docs: DataFrame) -> dict[bytes, float]:
     """ln(documents / documents with the word) of each frequent word, counted over all documents.
 
-    A task leaves out words that too few of its documents have, which lowers a
-    share by a tenth of ``FREQUENT`` at most.
+    A task first leaves out words that too few of its documents have, which lowers
+    a share by a tenth of ``FREQUENT`` at most. The words that may be frequent by
+    that are then counted in full, so the partitions make no difference.
     """
 
     def count(batches):
@@ -59,10 +60,21 @@ def word_rarity(docs: DataFrame) -> dict[bytes, float]:
         words = {w: n for w, n in seen.items() if n >= FREQUENT / 10 * total} | {b"": total}
         yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int64())], ["word", "n"])
 
-    counts = docs.select("text").where("text IS NOT NULL").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = stable(counts)
+    texts = docs.select("text").where("text IS NOT NULL")
+    added = lambda counts: counts.groupBy("word").agg(F.sum("n").alias("n"))
+    counts = stable(added(texts.mapInArrow(count, "word binary, n long")))
     total = counts.where("word = X''").first()["n"] if not counts.isEmpty() else 0
-    frequent = counts.where((F.col("n") >= FREQUENT * total) & (F.col("word") != F.lit(b""))).collect()
+    likely = counts.where((F.col("n") >= 0.89 * FREQUENT * total) & (F.col("word") != F.lit(b""))).collect()
+    likely = frozenset(bytes(r["word"]) for r in likely)
+
+    def recount(batches):
+        seen = Counter()
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                seen.update(likely.intersection(text.encode().split()))
+        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+
+    frequent = added(texts.mapInArrow(recount, "word binary, n long")).where(F.col("n") >= FREQUENT * total).collect()
     return {bytes(r["word"]): math.log(total / r["n"]) for r in frequent}
 
 
