@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tribo.llm.perspectives import CONTEXT, END, STRETCH, rotate
+from tribo.llm.perspectives import CONTEXT, END, STRETCH, conversation_perspectives, rotate
 
 COLUMNS = "conv_id long, turn long, role string, text string, speaker int"
 
@@ -48,3 +48,12 @@ def test_a_whole_dialogue_in_one_example(spark):
     rows = [(1, i, "ab"[i % 2], f"turn {i}", 0) for i in range(2 * STRETCH)]
     found = {r.speaker: r for r in rotate(spark.createDataFrame(rows, COLUMNS), stretch=None).collect()}
     assert set(found) == {"a", "b"} and all(r.n_turns == 2 * STRETCH and len(r.learned) == STRETCH for r in found.values())
+
+
+def test_long_conversations_are_shown_whole(spark, tmp_path):
+    rows = [(1, 0, "system", "Be brief.", 0)] + [(1, i, "ab"[i % 2], f"turn {i}", 0) for i in range(1, 2 * STRETCH)]
+    spark.createDataFrame(rows, COLUMNS).drop("speaker").write.parquet(str(tmp_path / "conversations.parquet"))
+    found = {r.speaker: r for r in conversation_perspectives(spark, str(tmp_path)).collect()}
+    assert set(found) == {"a", "b"}
+    for example in found.values():
+        assert example.n_turns == 2 * STRETCH and all(f"turn {i}{END}" in example.text for i in range(1, 2 * STRETCH))

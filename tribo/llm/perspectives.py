@@ -76,8 +76,11 @@ def rotate(turns: DataFrame, stretch: int | None = STRETCH) -> DataFrame:
             plain(F.coalesce("text", F.lit(""))).alias("text"),
         )
     )
-    dialogues = gather(said).join(earlier_turns(said), ["conv_id", "stretch"], "left")
-    dialogues = dialogues.withColumn("context", F.coalesce("context", F.slice("turns", 1, 0)))
+    dialogues, nothing = gather(said), F.slice("turns", 1, 0)
+    if stretch:
+        dialogues = dialogues.join(earlier_turns(said), ["conv_id", "stretch"], "left").withColumn("context", F.coalesce("context", nothing))
+    else:
+        dialogues = dialogues.withColumn("context", nothing)
     speakers = F.array_remove(F.array_distinct("turns.speaker"), NARRATOR)
     sides = dialogues.withColumn("speaker", F.explode(speakers))
     messages = F.transform(F.concat("context", "turns"), lambda m: F.concat(header(m["speaker"], F.col("speaker")), m["text"], F.lit(END)))
@@ -104,5 +107,5 @@ def rotate(turns: DataFrame, stretch: int | None = STRETCH) -> DataFrame:
 
 
 def conversation_perspectives(spark: SparkSession, root: str) -> DataFrame:
-    """Every conversation from the side of each of its speakers."""
-    return rotate(load(spark, root, "conversations"))
+    """Every whole conversation, however long, from the side of each of its speakers."""
+    return rotate(load(spark, root, "conversations"), stretch=None)
