@@ -99,3 +99,7 @@ def test_fused_ranks_follow_both_lists(spark, root):
     rest = both.score - 0.5 / (60 + both.rank_lexical)
     assert all(abs(v - np.array([0, *[0.5 / (60 + r) for r in (1, 2, 3)]])).min() < 1e-12 for v in rest)
     assert found.sort_values(["query_id", "rank"]).groupby("query_id")["score"].apply(lambda s: s.is_monotonic_decreasing).all()
+
+
+def test_failure_table_is_stored_once(spark, small):
+    assert all("failure-table" in path for path in models.failure_table(spark, small).inputFiles())
