@@ -103,3 +103,12 @@ def test_fused_ranks_follow_both_lists(spark, root):
 
 def test_failure_table_is_stored_once(spark, small):
     assert all("failure-table" in path for path in models.failure_table(spark, small).inputFiles())
+
+
+def test_hashed_vectors_work_out_their_length_once(spark):
+    texts = spark.createDataFrame([("x", "pump pump valve"), ("y", "Pump")], "key string, text string")
+    found = manuals.hashed_vectors(texts, "key", "text")
+    vectors = {r.key: np.array(r.vec) for r in found.collect()}
+    assert all(len(v) == manuals.HASH_DIM and np.linalg.norm(v) == pytest.approx(1) for v in vectors.values())
+    assert vectors["x"] @ vectors["y"] == pytest.approx(2 / 5**0.5)
+    assert "aggregate(" not in found._jdf.queryExecution().optimizedPlan().toString()
