@@ -112,3 +112,14 @@ def test_hashed_vectors_work_out_their_length_once(spark):
     assert all(len(v) == manuals.HASH_DIM and np.linalg.norm(v) == pytest.approx(1) for v in vectors.values())
     assert vectors["x"] @ vectors["y"] == pytest.approx(2 / 5**0.5)
     assert "aggregate(" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_segments_are_handled_in_small_pieces(spark):
+    segments = spark.range(3000, numPartitions=1).selectExpr("id AS segment", "array(double(id), 1D, 2D) AS samples")
+
+    def same(x):
+        assert len(x) <= 1024
+        return {"samples": x}
+
+    found = milling._per_segment(segments, ["samples"], same, keep_samples=True).collect()
+    assert sorted(found) == sorted(segments.collect())
