@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tribo.operators.clean import SENSORS
-from tribo.plans import bearings, machines, manuals, milling, models, scoring
+from tribo.plans import bearings, machines, manuals, milling, models, runs, scoring
 
 
 @pytest.fixture(scope="module")
@@ -123,3 +123,12 @@ def test_segments_are_handled_in_small_pieces(spark):
 
     found = milling._per_segment(segments, ["samples"], same, keep_samples=True).collect()
     assert sorted(found) == sorted(segments.collect())
+
+
+def test_runs_are_read_from_nested_folders(spark, small, tmp_path):
+    readings = runs.runs_of(machines.readings(spark, small)).where("run_no = 1").persist()
+    runs.write_runs(readings, str(tmp_path / "whole"))
+    runs.write_runs(readings.where("step < 50"), str(tmp_path / "older" / "short"))
+    found = runs.read_runs(spark, str(tmp_path))
+    assert readings.count() > 0 and found.drop("run").exceptAll(readings.select(found.drop("run").columns)).isEmpty()
+    assert found.count() == readings.count()
