@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tribo.llm import language_id, quality_compression
@@ -66,3 +68,16 @@ def test_every_language_is_learned(spark):
     model = language_id.fit(spark.createDataFrame(rows, ODD))
     assert len(model.members) == 450
     assert sum(model.predict(" ".join(w))[0] == lang for lang, w in words.items()) > 440
+
+
+def test_a_machine_is_trained_in_little_memory():
+    draw = np.random.default_rng(1)
+    y = np.repeat([1.0, -1.0], 600)
+    x = draw.random((len(y), language_id.FEATURES), np.float32) / 64
+    x[:, 0] += (y > 0) / 4
+    tracemalloc.start()
+    weights = language_id.separate(x, y)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert weights.shape == (language_id.FEATURES + 1,) and (np.sign(x @ weights[:-1] + weights[-1]) == y).mean() > 0.95
+    assert peak < 3 * len(y) ** 2 * 8

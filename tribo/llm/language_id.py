@@ -9,6 +9,7 @@ which they differ.
 
 from __future__ import annotations
 
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -62,18 +63,23 @@ def separate(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarray:
     """Weights, the bias last, of a linear machine with squared hinge loss; ``y`` is 1 or -1.
 
     Newton steps in the dual: solve for the rows inside the margin, look which
-    rows those are now, and repeat until they stay the same.
+    rows those are now, and repeat until they stay the same. Only a part of the
+    features is held in double precision at once.
     """
-    x = np.column_stack([x, np.ones(len(x), np.float32)]).astype(np.float64)
-    kernel, inside = x @ x.T, np.ones(len(x), bool)
+    parts = [x[:, at : at + 256] for at in range(0, x.shape[1], 256)]
+    kernel, inside = np.ones((len(x), len(x))), np.ones(len(x), bool)  # the bias is a feature of ones
+    for part in parts:
+        part = part.astype(np.float64)
+        kernel += part @ part.T
+    kernel[np.diag_indices_from(kernel)] += ridge
     for _ in range(20):
         alpha = np.zeros(len(x))
-        alpha[inside] = np.linalg.solve(kernel[np.ix_(inside, inside)] + ridge * np.eye(inside.sum()), y[inside])
-        now = y * (kernel @ alpha) < 1
+        alpha[inside] = np.linalg.solve(kernel if inside.all() else kernel[np.ix_(inside, inside)], y[inside])
+        now = y * (kernel @ alpha - ridge * alpha) < 1
         if not now.any() or (now == inside).all():
             break
         inside = now
-    return x.T @ alpha
+    return np.concatenate([*(part.T @ alpha for part in parts), [alpha.sum()]])
 
 
 class LanguageModel:
@@ -150,19 +156,20 @@ def fit(docs: DataFrame) -> LanguageModel:
     between = f"transform(sequence(0, {others}), i -> struct(string(family) AS role, string({rival}) AS first, '' AS second))"
     within = "transform(pairs, p -> struct(language AS role, p.first AS first, p.second AS second))"
 
-    def profiles(text: str) -> tuple[list[bytes]]:
+    def profiles(text: str) -> tuple[bytes, int]:
+        """The profiles of a text and of a snippet, compressed as most features are 0, and their number."""
         half = max(0, len(text) - SNIPPET) // 2
-        found = (profile(part) for part in (text, text[half : half + SNIPPET]))
-        return (b"".join(x.tobytes() for x in found if x is not None),)
+        found = [x.tobytes() for part in (text, text[half : half + SNIPPET]) if (x := profile(part)) is not None]
+        return zlib.compress(b"".join(found), 1), len(found)
 
     contests = F.expr(f"IF({n} > 1 AND draw < share * family_share, concat({between}, {within}), {within})")
-    rows = map_texts(sample.withColumn("contests", contests), {"data": "binary"}, profiles, keep=["contests"]).select("data", F.inline("contests"))
+    rows = map_texts(sample.withColumn("contests", contests), {"data": "binary", "n": "int"}, profiles, keep=["contests"]).select("data", "n", F.inline("contests"))
 
     def train(group: pd.DataFrame) -> pd.DataFrame:
         first, second = group["first"].iloc[0], group["second"].iloc[0]
-        parts = [np.frombuffer(data, np.float32).reshape(-1, FEATURES) for data in group["data"]]
-        y = np.repeat(np.where(group["role"] == first, 1.0, -1.0), list(map(len, parts)))
-        return pd.DataFrame({"first": [first], "second": [second], "weights": [separate(np.concatenate(parts), y).tobytes()]})
+        x = np.frombuffer(b"".join(map(zlib.decompress, group["data"])), np.float32).reshape(-1, FEATURES)
+        y = np.repeat(np.where(group["role"] == first, 1.0, -1.0), group["n"])
+        return pd.DataFrame({"first": [first], "second": [second], "weights": [separate(x, y).tobytes()]})
 
     trained = rows.groupBy("first", "second").applyInPandas(train, "first string, second string, weights binary").collect()
     name = lambda r: (r["first"], r["second"]) if r["second"] else (list(members)[int(r["first"])], "")
