@@ -132,3 +132,14 @@ def test_runs_are_read_from_nested_folders(spark, small, tmp_path):
     found = runs.read_runs(spark, str(tmp_path))
     assert readings.count() > 0 and found.drop("run").exceptAll(readings.select(found.drop("run").columns)).isEmpty()
     assert found.count() == readings.count()
+
+
+def test_run_files_need_no_process_each(spark, small, tmp_path):
+    readings = runs.runs_of(machines.readings(spark, small)).where("run_no <= 2").persist()
+    runs.write_runs(readings, str(tmp_path / "runs"))
+    first = readings.first()
+    (path,) = (tmp_path / "runs" / f"machine_id={first.machine_id}" / f"run_no={first.run_no}").iterdir()  # Hadoop would leave a checksum file beside it
+    rows = readings.where(f"machine_id = {first.machine_id} AND run_no = {first.run_no}").orderBy("step").select(runs.RUN_COLUMNS).collect()
+    assert path.read_text() == "".join(",".join(map(str, line)) + "\n" for line in [runs.RUN_COLUMNS, *rows])
+    with pytest.raises(FileExistsError):
+        runs.write_runs(readings, str(tmp_path / "runs"))
